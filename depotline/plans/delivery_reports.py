@@ -18,10 +18,22 @@ from depotline.functions.vocabulary import normalize_status
 from depotline.operators.dedup import latest_per_key
 from depotline.schemas import SCORECARD_GRAIN, SHIPPING
 
-STATUS = F.col("shipment_status_normalized")
-NDD = F.col("service_level_normalized") == "NDD"
-MET = F.col("delivery_met_promise")
-DELIVERED = F.col("is_delivered")
+
+
+def _status() -> Column:
+    return F.col("shipment_status_normalized")
+
+
+def _ndd() -> Column:
+    return F.col("service_level_normalized") == "NDD"
+
+
+def _met() -> Column:
+    return F.col("delivery_met_promise")
+
+
+def _delivered() -> Column:
+    return F.col("is_delivered")
 
 
 def scorable(silver: DataFrame) -> DataFrame:
@@ -32,11 +44,11 @@ def scorable(silver: DataFrame) -> DataFrame:
 def _delivery_counts() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_shipments"),
-        F.count_if(DELIVERED).alias("delivered_count"),
-        F.count_if(MET).alias("on_time_delivered_count"),
-        F.count_if(STATUS == "EXCEPTION").alias("exception_count"),
-        F.count_if(NDD).alias("ndd_total"),
-        F.count_if(NDD & MET).alias("ndd_on_time_count"),
+        F.count_if(_delivered()).alias("delivered_count"),
+        F.count_if(_met()).alias("on_time_delivered_count"),
+        F.count_if(_status() == "EXCEPTION").alias("exception_count"),
+        F.count_if(_ndd()).alias("ndd_total"),
+        F.count_if(_ndd() & _met()).alias("ndd_on_time_count"),
     ]
 
 
@@ -78,8 +90,8 @@ def rolling_ndd_trend(silver: DataFrame, days: int = 7, green: float = 95, amber
     Rows are first reduced to one per lane and day, so the window only
     ever sees as many rows per lane as there are ship dates.
     """
-    daily = (scorable(silver).filter(NDD).groupBy("warehouse_id", "carrier_id", "ship_date")
-             .agg(F.count(F.lit(1)).alias("day_total"), F.count_if(MET).alias("day_on_time")))
+    daily = (scorable(silver).filter(_ndd()).groupBy("warehouse_id", "carrier_id", "ship_date")
+             .agg(F.count(F.lit(1)).alias("day_total"), F.count_if(_met()).alias("day_on_time")))
     w = (Window.partitionBy("warehouse_id", "carrier_id").orderBy(F.unix_date("ship_date"))
          .rangeBetween(-(days - 1), 0))
     rolled = (daily.withColumn("window_total", F.sum("day_total").over(w))
@@ -94,9 +106,9 @@ def worst_ndd_lanes(silver: DataFrame, last_day: dt.date, days: int = 28, min_vo
                     n: int = 10) -> DataFrame:
     """The ``n`` warehouse, carrier and region lanes with the lowest NDD success over ``days`` ship dates."""
     first = last_day - dt.timedelta(days=days - 1)
-    lanes = (scorable(silver).filter(NDD & F.col("ship_date").between(F.lit(first), F.lit(last_day)))
+    lanes = (scorable(silver).filter(_ndd() & F.col("ship_date").between(F.lit(first), F.lit(last_day)))
              .groupBy("warehouse_id", "carrier_id", "region")
-             .agg(F.count(F.lit(1)).alias("ndd_total"), F.count_if(MET).alias("ndd_on_time"))
+             .agg(F.count(F.lit(1)).alias("ndd_total"), F.count_if(_met()).alias("ndd_on_time"))
              .filter(F.col("ndd_total") >= min_volume)
              .withColumn("rate_pct", pct(F.col("ndd_on_time"), F.col("ndd_total"))))
     order = [F.col("rate_pct").asc(), F.col("ndd_total").desc(), F.col("warehouse_id").asc_nulls_last(),
@@ -118,7 +130,7 @@ def sku_shipping_velocity(silver: DataFrame, days: int = 7) -> DataFrame:
 
 def carrier_transit_time(silver: DataFrame) -> DataFrame:
     """Ship-to-delivery days of delivered shipments per carrier and service level."""
-    rows = silver.filter(DELIVERED & F.col("ship_date").isNotNull()).withColumn(
+    rows = silver.filter(_delivered() & F.col("ship_date").isNotNull()).withColumn(
         "_transit", days_between(F.col("actual_delivery"), F.col("ship_date")))
     return rows.groupBy("carrier_id", "service_level_normalized").agg(
         F.count(F.lit(1)).alias("delivered"),
@@ -133,10 +145,10 @@ def customer_delivery_experience(silver: DataFrame) -> DataFrame:
     """Per trade customer: volume, on-time rate, late deliveries, exceptions and regions served."""
     agg = scorable(silver).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_shipments"),
-        F.count_if(DELIVERED).alias("delivered_count"),
-        F.count_if(MET).alias("on_time_delivered_count"),
-        F.count_if(DELIVERED & ~MET).alias("late_delivered_count"),
-        F.count_if(STATUS == "EXCEPTION").alias("exception_count"),
+        F.count_if(_delivered()).alias("delivered_count"),
+        F.count_if(_met()).alias("on_time_delivered_count"),
+        F.count_if(_delivered() & ~_met()).alias("late_delivered_count"),
+        F.count_if(_status() == "EXCEPTION").alias("exception_count"),
         F.array_sort(F.collect_set("region")).alias("regions"),
     )
     return agg.withColumn("on_time_rate_pct", pct(F.col("on_time_delivered_count"), F.col("total_shipments")))
@@ -186,7 +198,7 @@ def stale_shipments(silver: DataFrame, now: dt.datetime, threshold_hours: float
     """Open shipments whose latest scan is at least ``threshold_hours`` old."""
     clock = utc_timestamp(now)
     age = hours_between(clock, F.col("event_timestamp"))
-    open_ = ~STATUS.isin("DELIVERED", "EXCEPTION")
+    open_ = ~_status().isin("DELIVERED", "EXCEPTION")
     rows = silver.filter(open_ & F.col("event_timestamp").isNotNull() & (age >= threshold_hours))
     return rows.select("shipment_id", "shipment_status_normalized", "carrier_id", "warehouse_id",
                        F.col("event_timestamp").alias("last_event_at"), age.alias("hours_since_last_event"),
