@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from depotline.config import RunConfig, nightly
 from depotline.operators import quality
 from depotline.plans import (approx_reports, bronze, delivery_reports, feed_reports, gold, ingest, raw,
-                             replay, silver, stock_reports, data_tests)
+                             replay, silver, stock_reports, data_tests, incremental)
 from depotline.schemas import SHIPPING, STOCK
 from depotline.session import run_folder
 from depotline.sources import landing_paths, landing_text
@@ -474,3 +474,20 @@ def compact_table(spark: SparkSession, folder: str) -> DataFrame:
     tables = store(spark)
     replay.replay_history(tables, stock_feed(spark, folder), STOCK, REPLAY_DAYS_PER_COMMIT)
     return tables.compact(STOCK.raw_table, "_ingestion_date")
+
+
+# Rebuilding a whole history incrementally commits a week of landings per run (a catch-up run);
+# each run recomputes everything its landings can change, so the end state equals daily runs.
+INCREMENTAL_DAYS_PER_RUN = 7
+
+
+def incremental_stock_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh bronze, silver and gold stock after each landing; ends equal to a full refresh."""
+    feed = stock_feed(spark, folder)
+    return incremental.incremental_stock_refresh(store(spark), feed, run_config(feed), INCREMENTAL_DAYS_PER_RUN)
+
+
+def incremental_delivery_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh bronze, silver and gold shipping after each landing; ends equal to a full refresh."""
+    feed = shipping_feed(spark, folder)
+    return incremental.incremental_delivery_refresh(store(spark), feed, run_config(feed), INCREMENTAL_DAYS_PER_RUN)

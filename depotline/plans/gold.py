@@ -21,6 +21,13 @@ ALERT_COLUMNS = [
     "suggested_reorder_qty", "stock_coverage_ratio", "revenue_at_risk", "dq_flag_null_units_on_hand",
     "dq_flag_missing_cost", "dq_flag_missing_reorder_point", "gld_updated_at",
 ]
+SCORECARD_COLUMNS = [
+    *SCORECARD_GRAIN, "total_shipments", "total_units_shipped", "total_shipping_cost", "delivered_count",
+    "in_transit_count", "exception_count", "pending_count", "on_time_delivered_count", "ndd_total",
+    "ndd_on_time_count", "ndd_late_count", "ndd_exception_count", "avg_days_late", "max_days_late",
+    "avg_shipping_cost", "ndd_success_rate_pct", "on_time_rate_pct", "exception_rate_pct", "delivery_rate_pct",
+    "ndd_performance_tier", "gld_updated_at", "dq_excluded_shipment_count",
+]
 STOCK_FLAGS = ["dq_flag_null_units_on_hand", "dq_flag_missing_cost", "dq_flag_missing_reorder_point"]
 
 

@@ -20,7 +20,7 @@ import datetime as dt
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,7 @@ class UpsertResult:
     updated: int
     ignored: int
     partitions_rewritten: int
+    touched: list = field(default_factory=list)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], right_prefix: str) -> Column:
@@ -103,48 +104,63 @@ class TableStore:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
     def write(self, df: DataFrame, name: str, partition_by: str | None = None,
-              reads_target: bool = False) -> DataFrame:
+              reads_target: bool = False, balance: bool = True) -> DataFrame:
         """Create or replace a whole table and return it read back.
 
         Set ``reads_target`` when ``df`` is computed from the table itself:
         its rows are then staged first, because one plan cannot read and
-        overwrite the same files.
+        overwrite the same files.  ``balance=False`` keeps the caller's own
+        partitioning of the rows into files.
         """
+        shaped = _balanced(df, partition_by) if balance else df
         source, staging = df, None
         if reads_target and self.exists(name):
             staging = self._staging(name)
-            writer = df.write.mode("overwrite")
+            writer = shaped.write.mode("overwrite")
             (writer.partitionBy(partition_by) if partition_by else writer).parquet(staging)
             source = self.spark.read.schema(df.schema).option("basePath", staging).parquet(staging)
-        out = source.write.mode("overwrite")
+        out = (source if staging else shaped).write.mode("overwrite")
         (out.partitionBy(partition_by) if partition_by else out).parquet(self.path(name))
         if staging:
             self._remove_own(staging)
         return self.read(name, df.schema).select(*df.columns)
 
     def _swap_partitions(self, name: str, new_rows: DataFrame, partition_by: str,
-                         touched: list) -> None:
-        """Make the touched partitions hold exactly ``new_rows``."""
+                         touched: list, reads_target: bool = True) -> None:
+        """Make the touched partitions hold exactly ``new_rows``.
+
+        Rows computed from the table itself are staged first; others are
+        written straight into the table with dynamic partition overwrite.
+        """
         path = self.path(name)
-        staging = self._staging(name)
-        new_rows.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-        present = set(self._list_dirs(staging))
-        if present:
-            staged = self.spark.read.schema(new_rows.schema).option("basePath", staging).parquet(staging)
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staging = self._staging(name) if reads_target else None
+        if staging:
+            _balanced(new_rows, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+            present = set(self._list_dirs(staging))
+            source = self.spark.read.schema(new_rows.schema).option("basePath", staging).parquet(staging)
+        else:
+            present, source = None, _balanced(new_rows, partition_by)
+        if present is None or present:
+            (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition_by).parquet(path))
+        if present is None:
+            present = {f"{partition_by}={NULL_PARTITION if v is None else _partition_text(v)}"
+                       for v in [r[0] for r in new_rows.select(partition_by).distinct().collect()]}
         data_schema = T.StructType([f for f in new_rows.schema.fields if f.name != partition_by])
         for value in touched:
             folder = f"{partition_by}={NULL_PARTITION if value is None else _partition_text(value)}"
             if folder not in present and self._exists(f"{path}/{folder}"):
                 self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
-        self._remove_own(staging)
+        if staging:
+            self._remove_own(staging)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: list) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: list,
+                           reads_target: bool = False) -> None:
         """Replace the listed partitions whole with ``rows`` (rows outside them are ignored).
 
         Partitions listed but absent from ``rows`` become empty, so rows that
-        no longer qualify disappear.
+        no longer qualify disappear.  Set ``reads_target`` when ``rows`` is
+        computed from this table.
         """
         part = F.col(partition_by)
         keep = _in_values(part, values)
@@ -152,7 +168,7 @@ class TableStore:
         if not self.exists(name):
             self.write(rows, name, partition_by)
             return
-        self._swap_partitions(name, rows.select(*self.read(name).columns), partition_by, values)
+        self._swap_partitions(name, rows.select(*self.read(name).columns), partition_by, values, reads_target)
 
     def upsert(self, name: str, incoming: DataFrame, keys: Sequence[str], partition_by: str,
                version: Sequence[str] = ()) -> UpsertResult:
@@ -165,9 +181,9 @@ class TableStore:
         are rewritten.
         """
         if not self.exists(name):
-            n = incoming.count()
-            self.write(incoming, name, partition_by)
-            return UpsertResult(n, 0, 0, len(self._list_dirs(self.path(name))))
+            table = self.write(incoming, name, partition_by)
+            touched = [r[0] for r in table.select(partition_by).distinct().collect()]
+            return UpsertResult(table.count(), 0, 0, len(touched), touched)
         target = self.read(name)
         incoming = incoming.select(*target.columns)
         stored = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
@@ -198,7 +214,7 @@ class TableStore:
             pruned = target.filter(_in_values(F.col(partition_by), touched))
             kept = pruned.join(winner_keys, null_safe_match(pruned, winner_keys, keys, "_w_"), "left_anti")
             self._swap_partitions(name, kept.unionByName(winners), partition_by, touched)
-        return UpsertResult(summary["inserted"], summary["updated"], summary["ignored"], len(touched))
+        return UpsertResult(summary["inserted"], summary["updated"], summary["ignored"], len(touched), touched)
 
     def compact(self, name: str, partition_by: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         """Rewrite every partition into ``ceil(bytes / target_bytes)`` files without changing rows."""
@@ -214,7 +230,7 @@ class TableStore:
                   .withColumn("_salt", F.pmod(F.xxhash64(*table.columns), F.coalesce(F.col("_files"), F.lit(1))))
                   .repartition(partition_by, "_salt")
                   .select(*table.columns))
-        return self.write(salted, name, partition_by, reads_target=True)
+        return self.write(salted, name, partition_by, reads_target=True, balance=False)
 
     def sync_schema(self, name: str, schema: T.StructType, partition_by: str) -> DataFrame:
         """Align a stored table with ``schema``: new columns NULL on old rows, removed columns dropped."""
@@ -236,6 +252,16 @@ class TableStore:
         return self.spark.read.schema("done date").parquet(path).agg(F.max("done")).first()[0]
 
 
+def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Group rows of one partition value into few tasks before a write.
+
+    ``rebalance`` lets adaptive execution split a large partition value into
+    advisory-sized tasks and merge small ones, so each written partition
+    gets a few well-sized files rather than one file per upstream task.
+    """
+    return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+
+
 def _partition_text(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
