@@ -52,9 +52,9 @@ def _days_back(day: dt.date, n: int) -> set[dt.date]:
     return {day - dt.timedelta(days=i) for i in range(n + 1)}
 
 
-def _ingest(store: TableStore, feed: DataFrame, spec, days: list[dt.date]) -> DataFrame:
-    """Upsert the batches of ``days`` into the raw table; return the materialised batch."""
-    batch = raw_table(stamp_batches(feed.filter(F.col("landing_date").isin(days)), spec), spec)
+def _ingest(store: TableStore, rows: DataFrame, spec) -> DataFrame:
+    """Upsert landed feed rows (one or more landing dates) into the raw table; return the materialised batch."""
+    batch = raw_table(stamp_batches(rows, spec), spec)
     batch = store.write(batch, f"incoming_{spec.name}")
     store.upsert(spec.raw_table, batch, spec.key, RAW_PARTITION_COLUMN, spec.version_columns)
     return batch
@@ -62,9 +62,13 @@ def _ingest(store: TableStore, feed: DataFrame, spec, days: list[dt.date]) -> Da
 
 def refresh_stock(store: TableStore, feed: DataFrame, days: list[dt.date], cfg: RunConfig) -> None:
     """One run over the landing dates ``days``, as of the last of them."""
-    day = days[-1]
+    refresh_stock_rows(store, feed.filter(F.col("landing_date").isin(days)), days[-1], cfg)
+
+
+def refresh_stock_rows(store: TableStore, rows: DataFrame, day: dt.date, cfg: RunConfig) -> None:
+    """Ingest landed stock rows and refresh bronze, silver and gold as of ``day``."""
     run = cfg.for_day(day)
-    batch = _ingest(store, feed, STOCK, days)
+    batch = _ingest(store, rows, STOCK)
     raw_t = store.read(STOCK.raw_table)
     # A raw stock table holds one row per exact key, so every bronze rank is 1 and the bronze table
     # takes the batch under the same version rule as the raw table.
@@ -82,9 +86,13 @@ def refresh_stock(store: TableStore, feed: DataFrame, days: list[dt.date], cfg:
 
 def refresh_delivery(store: TableStore, feed: DataFrame, days: list[dt.date], cfg: RunConfig) -> None:
     """One run over the landing dates ``days``, as of the last of them."""
-    day = days[-1]
+    refresh_delivery_rows(store, feed.filter(F.col("landing_date").isin(days)), days[-1], cfg)
+
+
+def refresh_delivery_rows(store: TableStore, rows: DataFrame, day: dt.date, cfg: RunConfig) -> None:
+    """Ingest landed shipping rows and refresh bronze, silver and the scorecard as of ``day``."""
     run = cfg.for_day(day)
-    batch = _ingest(store, feed, SHIPPING, days)
+    batch = _ingest(store, rows, SHIPPING)
     raw_t = store.read(SHIPPING.raw_table)
     exact = batch.select(F.col("shipment_id").alias("_b_shipment_id")).distinct()
     ranked_rows = raw_t.join(exact, null_safe_match(raw_t, exact, ["shipment_id"], "_b_"), "left_semi")
