@@ -491,3 +491,29 @@ def incremental_delivery_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh bronze, silver and gold shipping after each landing; ends equal to a full refresh."""
     feed = shipping_feed(spark, folder)
     return incremental.incremental_delivery_refresh(store(spark), feed, run_config(feed), INCREMENTAL_DAYS_PER_RUN)
+
+
+def nightly_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole nightly run for the pending landed files; one summary row per step and table."""
+    from depotline.plans import nightly
+
+    lines = landing_lines(spark, folder)
+    return nightly.run_nightly(spark, store(spark), stock_feed(spark, folder), shipping_feed(spark, folder),
+                               lines, _landing_config(lines))
+
+
+def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of a late delivery for every open shipment, from a model learned on delivered ones."""
+    from depotline.plans import risk_model
+
+    slv, cfg = shipping_silver(spark, folder)
+    return risk_model.late_delivery_risk(slv, _newest_day(cfg))
+
+
+def sku_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Fourteen-day demand forecast per warehouse and SKU, with the order that would cover it."""
+    from depotline.plans import forecast
+
+    ship, cfg = shipping_silver(spark, folder)
+    stock, _ = stock_silver(spark, folder)
+    return forecast.demand_forecast(ship, stock, cfg.full_refresh_start, _newest_day(cfg))

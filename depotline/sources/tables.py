@@ -171,19 +171,22 @@ class TableStore:
         self._swap_partitions(name, rows.select(*self.read(name).columns), partition_by, values, reads_target)
 
     def upsert(self, name: str, incoming: DataFrame, keys: Sequence[str], partition_by: str,
-               version: Sequence[str] = ()) -> UpsertResult:
+               version: Sequence[str] = (), sync_schema: bool = True) -> UpsertResult:
         """Merge ``incoming`` (one row per key) into table ``name``.
 
         Keys match NULL-safely.  A stored row is replaced by the incoming row
         with its key when ``version`` is empty or the incoming version is not
         older (struct comparison, NULL lowest); unmatched incoming rows are
         inserted; nothing is deleted.  Only partitions that lose or gain rows
-        are rewritten.
+        are rewritten.  When the stored table's columns differ from the
+        incoming ones it is first aligned to them (``sync_schema``).
         """
         if not self.exists(name):
             table = self.write(incoming, name, partition_by)
             touched = [r[0] for r in table.select(partition_by).distinct().collect()]
             return UpsertResult(table.count(), 0, 0, len(touched), touched)
+        if sync_schema and set(self.read(name).columns) != set(incoming.columns):
+            self.sync_schema(name, incoming.schema, partition_by)
         target = self.read(name)
         incoming = incoming.select(*target.columns)
         stored = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
