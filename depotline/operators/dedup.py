@@ -31,10 +31,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[
     columns (default: all of ``df``).
     """
     columns = list(columns or df.columns)
+    plain = {k: f"_k{i}" for i, k in enumerate(keys) if isinstance(k, str) and k in columns}
     key_cols = [_as_col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     ranking = [_as_col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*ranking, F.struct(*[F.col(c) for c in columns]).alias("_row"))).alias("_best")
-    return df.groupBy(*key_cols).agg(best).select("_best._row.*")
+    carried = [c for c in columns if c not in plain]
+    best = F.max(F.struct(*ranking, F.struct(*[F.col(c) for c in carried]).alias("_row"))).alias("_best")
+    # Plain key columns come from the grouping key, so filters on them are pushed below the aggregate.
+    return df.groupBy(*key_cols).agg(best).select(
+        *[F.col(plain[c]).alias(c) if c in plain else F.col(f"_best._row.{c}").alias(c) for c in columns])
 
 
 def rank_within(df: DataFrame, partition: Sequence[Column | str], order: Sequence[Column | str],

@@ -33,7 +33,7 @@ def _zero(c: str, decimal: bool = False):
 def stock_current_rows(raw: DataFrame) -> DataFrame:
     """The raw row kept for each normalised (warehouse, SKU, snapshot date)."""
     order = ["_ingested_at", "last_counted_at", *STOCK.tie_break(("last_counted_at",))]
-    keys = [norm("warehouse_id"), norm("sku_id"), F.col("stock_snapshot_date")]
+    keys = [norm("warehouse_id"), norm("sku_id"), "stock_snapshot_date"]
     return latest_per_key(raw, keys, order, STOCK.raw_schema.fieldNames())
 
 
