@@ -455,8 +455,9 @@ def ingest_daily_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_daily_feeds(spark, store(spark), lines, _landing_config(lines))
 
 
-# Replays commit a week of batches at a time; a week is combined exactly as seven daily upserts.
-REPLAY_DAYS_PER_COMMIT = 7
+# A replay is a backfill: it commits 30 landing dates at a time, combined exactly as 30 daily upserts,
+# and records progress after each commit so a stopped replay resumes.
+REPLAY_DAYS_PER_COMMIT = 30
 
 
 def replay_stock_history(spark: SparkSession, folder: str) -> DataFrame:
