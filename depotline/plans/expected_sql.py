@@ -357,6 +357,147 @@ FROM (SELECT source_file, string_split(line, ',') AS names, {[c for c in STOCK_C
       FROM landing_lines WHERE feed = 'warehouse_stock' AND line_no = 1)
 """
 
+_NEWEST = "DATE '2026-10-31'"
+
+REGIONAL_DELIVERY_PERFORMANCE_SQL = f"""
+SELECT region, week_start, total_shipments, delivered_count, on_time_delivered_count, exception_count, ndd_total,
+  ndd_on_time_count, {_pct("on_time_delivered_count", "total_shipments")} AS on_time_rate_pct,
+  {_pct("delivered_count", "total_shipments")} AS delivery_rate_pct,
+  {_pct("ndd_on_time_count", "ndd_total")} AS ndd_success_rate_pct, avg_days_late
+FROM (
+  SELECT region, CAST(date_trunc('week', ship_date) AS DATE) AS week_start, count(*) AS total_shipments,
+    count(*) FILTER (WHERE is_delivered) AS delivered_count,
+    count(*) FILTER (WHERE delivery_met_promise) AS on_time_delivered_count,
+    count(*) FILTER (WHERE shipment_status_normalized = 'EXCEPTION') AS exception_count,
+    count(*) FILTER (WHERE service_level_normalized = 'NDD') AS ndd_total,
+    count(*) FILTER (WHERE service_level_normalized = 'NDD' AND delivery_met_promise) AS ndd_on_time_count,
+    avg(days_late) FILTER (WHERE days_late > 0) AS avg_days_late
+  FROM ({SILVER_SHIPPING_SQL}) WHERE ship_date IS NOT NULL AND promised_delivery IS NOT NULL GROUP BY ALL)
+"""
+
+CUSTOMER_DELIVERY_EXPERIENCE_SQL = f"""
+SELECT customer_id, count(*) AS total_shipments, count(*) FILTER (WHERE is_delivered) AS delivered_count,
+  count(*) FILTER (WHERE delivery_met_promise) AS on_time_delivered_count,
+  count(*) FILTER (WHERE is_delivered AND NOT delivery_met_promise) AS late_delivered_count,
+  count(*) FILTER (WHERE shipment_status_normalized = 'EXCEPTION') AS exception_count,
+  coalesce(list_sort(list_distinct(list(region) FILTER (WHERE region IS NOT NULL))), []) AS regions,
+  {_pct("count(*) FILTER (WHERE delivery_met_promise)", "count(*)")} AS on_time_rate_pct
+FROM ({SILVER_SHIPPING_SQL}) WHERE ship_date IS NOT NULL AND promised_delivery IS NOT NULL GROUP BY ALL
+"""
+
+CARRIER_COST_REPORT_SQL = f"""
+SELECT carrier_id, service_level_normalized, month_start, shipments, units, total_cost,
+  CASE WHEN units <> 0 THEN CAST(total_cost AS DOUBLE) / units END AS cost_per_unit,
+  CAST(total_cost AS DOUBLE) / shipments AS cost_per_shipment
+FROM (SELECT carrier_id, service_level_normalized, CAST(date_trunc('month', ship_date) AS DATE) AS month_start,
+        count(*) AS shipments, sum(units_shipped) AS units, CAST(sum(shipping_cost) AS DECIMAL(22,4)) AS total_cost
+      FROM ({SILVER_SHIPPING_SQL}) WHERE ship_date IS NOT NULL GROUP BY ALL)
+"""
+
+SERVICE_LEVEL_MIX_SQL = f"""
+SELECT warehouse_id, week_start, shipments, ndd, two_day, standard, unknown,
+  shipments - ndd - two_day - standard - unknown AS other, {_pct("ndd", "shipments")} AS ndd_share_pct
+FROM (SELECT warehouse_id, CAST(date_trunc('week', ship_date) AS DATE) AS week_start, count(*) AS shipments,
+        count(*) FILTER (WHERE service_level_normalized = 'NDD') AS ndd,
+        count(*) FILTER (WHERE service_level_normalized = '2D') AS two_day,
+        count(*) FILTER (WHERE service_level_normalized = 'STANDARD') AS standard,
+        count(*) FILTER (WHERE service_level_normalized = 'UNKNOWN') AS unknown
+      FROM ({SILVER_SHIPPING_SQL}) WHERE ship_date IS NOT NULL GROUP BY ALL)
+"""
+
+STALE_SHIPMENTS_SQL = f"""
+SELECT shipment_id, shipment_status_normalized, carrier_id, warehouse_id, event_timestamp AS last_event_at,
+  epoch_us({RUN_AT} - event_timestamp) / 3600000000.0 AS hours_since_last_event, promised_delivery,
+  CAST({AS_OF} - promised_delivery AS INTEGER) AS days_past_promise
+FROM ({SILVER_SHIPPING_SQL})
+WHERE shipment_status_normalized NOT IN ('DELIVERED', 'EXCEPTION') AND event_timestamp IS NOT NULL
+  AND event_timestamp <= {RUN_AT} - INTERVAL 72 HOUR
+"""
+
+WAREHOUSE_STOCK_HEALTH_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN units_available = 0 AND units_on_order = 0 THEN 'CRITICAL'
+         WHEN units_available < reorder_point AND reorder_point > 0 AND units_on_order = 0 THEN 'CRITICAL'
+         WHEN units_available <= reorder_point AND reorder_point > 0 AND units_on_order > 0 THEN 'WARNING'
+         WHEN reorder_point > 0 AND units_available > reorder_point AND units_available * 100 <= reorder_point * 120
+           THEN 'WATCH' ELSE 'OK' END AS tier
+  FROM ({SILVER_STOCK_SQL}))
+SELECT warehouse_id, stock_snapshot_date, count(*) AS positions,
+  count(*) FILTER (WHERE tier = 'CRITICAL') AS critical, count(*) FILTER (WHERE tier = 'WARNING') AS warning,
+  count(*) FILTER (WHERE tier = 'WATCH') AS watch, count(*) FILTER (WHERE tier = 'OK') AS ok,
+  {_pct("count(*) FILTER (WHERE units_available = 0)", "count(*)")} AS stockout_pct,
+  count(*) FILTER (WHERE dq_flag_null_units_on_hand OR dq_flag_missing_cost OR dq_flag_missing_reorder_point)
+    AS flagged
+FROM t GROUP BY ALL
+"""
+
+DAYS_OF_COVER_SQL = f"""
+WITH shipped AS (
+  SELECT warehouse_id, sku_id, sum(units_shipped) AS units FROM ({SILVER_SHIPPING_SQL})
+  WHERE ship_date BETWEEN {_NEWEST} - INTERVAL 27 DAY AND {_NEWEST} GROUP BY ALL)
+SELECT s.warehouse_id, s.sku_id, s.units_available, coalesce(h.units, 0) AS units_shipped_28d,
+  coalesce(h.units, 0) / 28.0 AS avg_daily_units,
+  CASE WHEN coalesce(h.units, 0) <> 0 THEN s.units_available / (h.units / 28.0) END AS days_of_cover,
+  s.units_available <= s.reorder_point AS below_reorder
+FROM ({SILVER_STOCK_SQL}) s LEFT JOIN shipped h ON s.warehouse_id = h.warehouse_id AND s.sku_id = h.sku_id
+WHERE s.stock_snapshot_date = {_NEWEST}
+"""
+
+STOCK_POSITION_AS_OF_SQL = f"""
+SELECT warehouse_id, sku_id, stock_snapshot_date, units_on_hand, units_reserved, units_available, units_on_order,
+  reorder_point, CAST(DATE '2026-09-15' - stock_snapshot_date AS INTEGER) AS days_since_snapshot
+FROM (SELECT *, row_number() OVER (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date DESC) AS pos
+      FROM ({_silver_stock(RAW_STOCK_SQL.replace("FROM stock_feed", "FROM stock_feed WHERE landing_date <= DATE '2026-09-15'"))})
+      WHERE stock_snapshot_date <= DATE '2026-09-15')
+WHERE pos = 1
+"""
+
+SHIPMENT_STATE_AS_OF_SQL = f"""
+SELECT shipment_id, shipment_status_normalized, event_timestamp, ship_date, promised_delivery, actual_delivery,
+  carrier_id, is_delivered, delivery_met_promise
+FROM ({_silver_shipping(RAW_SHIPPING_SQL.replace("FROM shipping_feed", "FROM shipping_feed WHERE landing_date <= DATE '2026-10-15'"))})
+"""
+
+ORDER_DELIVERY_STATUS_SQL = f"""
+SELECT {_norm("order_id")} AS order_id, {_norm("shipment_id")} AS shipment_id, {_STATUS} AS shipment_status_normalized,
+  ship_date, promised_delivery, actual_delivery,
+  ({_STATUS} = 'DELIVERED' AND actual_delivery IS NOT NULL) AS is_delivered,
+  coalesce({_STATUS} = 'DELIVERED' AND actual_delivery IS NOT NULL AND actual_delivery <= promised_delivery, false)
+    AS delivery_met_promise,
+  event_timestamp AS last_event_at
+FROM (SELECT *, row_number() OVER (PARTITION BY {_norm("order_id")}
+        ORDER BY event_timestamp DESC NULLS LAST, _ingested_at DESC, {_desc(_SHIP_TIE)}) AS rn
+      FROM ({RAW_SHIPPING_SQL}) WHERE order_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+SHIPMENT_STATUS_TIMELINE_SQL = f"""
+WITH scans AS (
+  SELECT {_norm("shipment_id")} AS shipment_id, event_timestamp, {_STATUS} AS shipment_status_normalized,
+    min(landing_date) AS first_landing_date
+  FROM shipping_feed WHERE shipment_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY ALL)
+SELECT shipment_id, event_timestamp, shipment_status_normalized,
+  CAST(row_number() OVER w AS INTEGER) AS seq,
+  coalesce(lag(shipment_status_normalized) OVER w <> shipment_status_normalized, true) AS status_changed,
+  first_landing_date
+FROM scans WINDOW w AS (PARTITION BY shipment_id ORDER BY event_timestamp, shipment_status_normalized)
+"""
+
+SOURCE_FRESHNESS_SQL = f"""
+SELECT table_name, max_loaded_at, epoch_us({RUN_AT} - max_loaded_at) / 3600000000.0 AS age_hours,
+  CASE WHEN max_loaded_at IS NULL OR epoch_us({RUN_AT} - max_loaded_at) / 3600000000.0 > 26 THEN 'error'
+       WHEN epoch_us({RUN_AT} - max_loaded_at) / 3600000000.0 > 14 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT 'raw_warehouse_stock' AS table_name, max(_ingested_at) AS max_loaded_at FROM ({RAW_STOCK_SQL})
+      UNION ALL SELECT 'raw_shipping_events', max(_ingested_at) FROM ({RAW_SHIPPING_SQL}))
+"""
+
+NDD_MONITOR_SQL = f"""
+SELECT carrier_id, warehouse_id, ndd_success_rate_pct, ndd_performance_tier
+FROM ({NDD_SUCCESS_RATES_SQL})
+WHERE ship_date = DATE '2026-10-30' AND service_level_normalized = 'NDD'
+ORDER BY ndd_success_rate_pct ASC NULLS FIRST
+"""
+
 EXPECTED_SQL = {
     "replay_stock_history": RAW_STOCK_SQL,
     "replay_shipping_history": RAW_SHIPPING_SQL,
@@ -380,4 +521,17 @@ EXPECTED_SQL = {
     "quarantine_invalid_shipping_rows": QUARANTINE_INVALID_SHIPPING_ROWS_SQL,
     "batch_count_history": BATCH_COUNT_HISTORY_SQL,
     "csv_header_drift_check": CSV_HEADER_DRIFT_CHECK_SQL,
+    "regional_delivery_performance": REGIONAL_DELIVERY_PERFORMANCE_SQL,
+    "customer_delivery_experience": CUSTOMER_DELIVERY_EXPERIENCE_SQL,
+    "carrier_cost_report": CARRIER_COST_REPORT_SQL,
+    "service_level_mix": SERVICE_LEVEL_MIX_SQL,
+    "stale_shipments": STALE_SHIPMENTS_SQL,
+    "warehouse_stock_health": WAREHOUSE_STOCK_HEALTH_SQL,
+    "days_of_cover": DAYS_OF_COVER_SQL,
+    "stock_position_as_of": STOCK_POSITION_AS_OF_SQL,
+    "shipment_state_as_of": SHIPMENT_STATE_AS_OF_SQL,
+    "order_delivery_status": ORDER_DELIVERY_STATUS_SQL,
+    "shipment_status_timeline": SHIPMENT_STATUS_TIMELINE_SQL,
+    "source_freshness": SOURCE_FRESHNESS_SQL,
+    "ndd_monitor": NDD_MONITOR_SQL,
 }
