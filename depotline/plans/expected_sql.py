@@ -498,6 +498,197 @@ WHERE ship_date = DATE '2026-10-30' AND service_level_normalized = 'NDD'
 ORDER BY ndd_success_rate_pct ASC NULLS FIRST
 """
 
+def _unpivot(feed: str, table: str, cols: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{feed}' AS feed, '{c}' AS column_name, {c} AS raw_value FROM {table}"
+                              for c in cols)
+
+
+KEY_VARIANT_REPORT_SQL = f"""
+SELECT feed, column_name, {_norm("raw_value")} AS normalized_value, count(DISTINCT raw_value) AS raw_spellings,
+  count(*) AS rows_total, count(*) FILTER (WHERE raw_value <> {_norm("raw_value")}) AS rows_not_normalized
+FROM ({_unpivot("warehouse_stock", "stock_feed", ["warehouse_id", "sku_id", "supplier_id"])} UNION ALL
+      {_unpivot("shipping_events", "shipping_feed",
+                ["shipment_id", "order_id", "warehouse_id", "customer_id", "sku_id", "carrier_id", "region"])})
+WHERE raw_value IS NOT NULL GROUP BY ALL HAVING rows_not_normalized > 0
+"""
+
+
+def _duplicates(feed: str, table: str, cols: list[str]) -> str:
+    c = ", ".join(cols)
+    return f"""
+SELECT '{feed}' AS feed, source_file, landing_date, sum(n)::BIGINT AS row_count, count(*) AS distinct_rows,
+  (sum(n) - count(*))::BIGINT AS repeats_within_file,
+  count(*) FILTER (WHERE first_day < landing_date) AS repeats_of_earlier_days
+FROM (SELECT source_file, landing_date, count(*) AS n,
+        min(landing_date) OVER (PARTITION BY {c}) AS first_day
+      FROM {table} GROUP BY source_file, landing_date, {c})
+GROUP BY ALL"""
+
+
+DUPLICATE_LINE_REPORT_SQL = (_duplicates("warehouse_stock", "stock_feed", STOCK_COLUMNS) + " UNION ALL "
+                             + _duplicates("shipping_events", "shipping_feed", SHIPPING_COLUMNS))
+
+
+def _null_rates(feed: str, table: str, key: list[str], order: list[str], checked: list[str]) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in checked)
+    rows = " UNION ALL ".join(f"SELECT '{feed}' AS feed, landing_date, '{c}' AS column_name, total_rows, "
+                              f"n_{c} AS null_count FROM agg" for c in checked)
+    return f"""
+(WITH batch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY landing_date, {", ".join(key)}
+                 ORDER BY {_desc(order)}) AS rn FROM {table}) WHERE rn = 1),
+agg AS (SELECT landing_date, count(*) AS total_rows, {counts} FROM batch GROUP BY landing_date)
+SELECT feed, landing_date, column_name, total_rows, null_count, null_count / total_rows AS null_rate,
+  null_count / total_rows > 0.05 AS warn FROM ({rows}))"""
+
+
+NULL_RATE_HISTORY_SQL = (
+    _null_rates("warehouse_stock", "stock_feed", ["warehouse_id", "sku_id", "stock_snapshot_date"],
+                ["last_counted_at", *_STOCK_TIE], ["warehouse_id", "sku_id", "units_on_hand", "stock_snapshot_date"])
+    + " UNION ALL " +
+    _null_rates("shipping_events", "shipping_feed", ["shipment_id", "order_id"], ["event_timestamp", *_SHIP_TIE],
+                ["shipment_id", "order_id", "warehouse_id", "sku_id"]))
+
+
+def _tests(table: str, source: str, not_null: list[str], accepted: dict[str, list[str]]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, 'not_null' AS test_name, '{c}' AS column_name, "
+             f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM ({source})" for c in not_null]
+    parts += [f"SELECT '{table}', 'accepted_values', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN "
+              f"({', '.join(repr(v) for v in vs)})) FROM ({source})" for c, vs in accepted.items()]
+    return " UNION ALL ".join(parts)
+
+
+DECLARED_DATA_TESTS_SQL = "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (" + \
+    " UNION ALL ".join([
+        _tests("raw_warehouse_stock", RAW_STOCK_SQL, ["warehouse_id", "sku_id", "stock_snapshot_date"], {}),
+        _tests("raw_shipping_events", RAW_SHIPPING_SQL, ["shipment_id", "order_id", "event_timestamp"], {}),
+        _tests("gld_low_stock_alerts", LOW_STOCK_ALERTS_SQL,
+               ["warehouse_id", "sku_id", "alert_date", "alert_tier", "units_available", "suggested_reorder_qty"],
+               {"alert_tier": ["CRITICAL", "WARNING", "WATCH"]}),
+        _tests("gld_ndd_success_rates", NDD_SUCCESS_RATES_SQL,
+               ["ship_date", "warehouse_id", "carrier_id", "service_level_normalized", "total_shipments"],
+               {"service_level_normalized": ["NDD", "2D", "STANDARD", "UNKNOWN"],
+                "ndd_performance_tier": ["GREEN", "AMBER", "RED", "NO_NDD"]}),
+    ]) + ")"
+
+_TIER = """CASE WHEN units_available = 0 AND units_on_order = 0 THEN 'CRITICAL'
+  WHEN units_available < reorder_point AND reorder_point > 0 AND units_on_order = 0 THEN 'CRITICAL'
+  WHEN units_available <= reorder_point AND reorder_point > 0 AND units_on_order > 0 THEN 'WARNING'
+  WHEN reorder_point > 0 AND units_available > reorder_point AND units_available * 100 <= reorder_point * 120
+    THEN 'WATCH' ELSE 'OK' END"""
+_SEV = "CASE {t} WHEN 'CRITICAL' THEN 3 WHEN 'WARNING' THEN 2 WHEN 'WATCH' THEN 1 ELSE 0 END"
+
+ALERT_TRANSITIONS_SQL = f"""
+SELECT warehouse_id, sku_id, snapshot_date, previous_date, previous_tier, alert_tier,
+  CASE WHEN previous_tier = 'OK' THEN 'new' WHEN alert_tier = 'OK' THEN 'resolved'
+       WHEN {_SEV.format(t="alert_tier")} > {_SEV.format(t="previous_tier")} THEN 'escalated' ELSE 'deescalated' END
+    AS change
+FROM (SELECT warehouse_id, sku_id, stock_snapshot_date AS snapshot_date, {_TIER} AS alert_tier,
+        lag(stock_snapshot_date) OVER w AS previous_date, lag({_TIER}) OVER w AS previous_tier
+      FROM ({SILVER_STOCK_SQL}) WHERE stock_snapshot_date IS NOT NULL
+      WINDOW w AS (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date))
+WHERE previous_date IS NOT NULL AND alert_tier <> previous_tier
+"""
+
+SKU_SHIPPING_VELOCITY_SQL = f"""
+SELECT sku_id, ship_date, shipments, units,
+  sum(units) OVER (PARTITION BY sku_id ORDER BY ship_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+    AS units_7d,
+  sum(units) OVER (PARTITION BY sku_id ORDER BY ship_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+    / 7.0 AS avg_daily_units_7d
+FROM (SELECT sku_id, ship_date, count(*) AS shipments, sum(units_shipped) AS units
+      FROM ({SILVER_SHIPPING_SQL}) WHERE ship_date IS NOT NULL GROUP BY ALL)
+"""
+
+WORST_NDD_LANES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rate_pct, ndd_total DESC, warehouse_id NULLS LAST, carrier_id NULLS LAST,
+         region NULLS LAST) AS INTEGER) AS position, warehouse_id, carrier_id, region, ndd_total, ndd_on_time, rate_pct
+FROM (SELECT warehouse_id, carrier_id, region, count(*) AS ndd_total,
+        count(*) FILTER (WHERE delivery_met_promise) AS ndd_on_time,
+        {_pct("count(*) FILTER (WHERE delivery_met_promise)", "count(*)")} AS rate_pct
+      FROM ({SILVER_SHIPPING_SQL})
+      WHERE ship_date BETWEEN DATE '2026-10-04' AND {_NEWEST} AND promised_delivery IS NOT NULL
+        AND service_level_normalized = 'NDD'
+      GROUP BY ALL HAVING count(*) >= 20)
+ORDER BY position LIMIT 10
+"""
+
+_KEPT_SHIPPING = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_norm("shipment_id")}
+  ORDER BY event_timestamp DESC NULLS LAST, _ingested_at DESC, {_desc(_SHIP_TIE)}) AS rn FROM ({RAW_SHIPPING_SQL}))
+WHERE rn = 1"""
+
+EXCEPTION_REPORT_SQL = f"""
+SELECT ship_date, carrier_id, region, shipments, exceptions, {_pct("exceptions", "shipments")} AS exception_rate_pct,
+  raw_codes
+FROM (SELECT ship_date, {_norm("carrier_id")} AS carrier_id, {_norm("region")} AS region, count(*) AS shipments,
+        count(*) FILTER (WHERE {_STATUS} = 'EXCEPTION') AS exceptions,
+        list_sort(list_distinct(list(shipment_status) FILTER (WHERE {_STATUS} = 'EXCEPTION'))) AS raw_codes
+      FROM ({_KEPT_SHIPPING}) WHERE ship_date IS NOT NULL GROUP BY ALL)
+WHERE exceptions > 0
+"""
+
+MULTI_ORDER_SHIPMENTS_SQL = f"""
+WITH per_order AS (
+  SELECT s, o, units_shipped FROM (
+    SELECT {_norm("shipment_id")} AS s, {_norm("order_id")} AS o, units_shipped,
+      row_number() OVER (PARTITION BY {_norm("shipment_id")}, {_norm("order_id")}
+        ORDER BY event_timestamp DESC NULLS LAST, _ingested_at DESC, {_desc(_SHIP_TIE)}) AS rn
+    FROM ({RAW_SHIPPING_SQL}) WHERE shipment_id IS NOT NULL AND order_id IS NOT NULL) WHERE rn = 1),
+multi AS (SELECT s, count(*) AS order_count, list_sort(list(o)) AS orders,
+                 sum(coalesce(units_shipped, 0))::BIGINT AS total_units
+          FROM per_order GROUP BY s HAVING count(*) >= 2)
+SELECT m.s AS shipment_id, order_count, orders, total_units, v.units_shipped AS silver_units,
+  total_units - v.units_shipped AS units_not_in_silver
+FROM multi m LEFT JOIN ({SILVER_SHIPPING_SQL}) v ON v.shipment_id = m.s
+"""
+
+STOCKOUT_STREAKS_SQL = f"""
+WITH s AS (SELECT * FROM ({SILVER_STOCK_SQL}) WHERE stock_snapshot_date IS NOT NULL),
+z AS (SELECT warehouse_id, sku_id, stock_snapshot_date AS d,
+        stock_snapshot_date - CAST(row_number() OVER (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date)
+          AS INTEGER) AS island
+      FROM s WHERE units_available = 0),
+latest AS (SELECT warehouse_id, sku_id, max(stock_snapshot_date) AS latest FROM s GROUP BY ALL)
+SELECT r.warehouse_id, r.sku_id, start_date, end_date, CAST(end_date - start_date + 1 AS INTEGER) AS days,
+  end_date = l.latest AS ongoing
+FROM (SELECT warehouse_id, sku_id, min(d) AS start_date, max(d) AS end_date FROM z GROUP BY warehouse_id, sku_id, island) r
+JOIN latest l ON r.warehouse_id IS NOT DISTINCT FROM l.warehouse_id AND r.sku_id IS NOT DISTINCT FROM l.sku_id
+"""
+
+SKU_ATTRIBUTE_HISTORY_SQL = f"""
+WITH s AS (SELECT warehouse_id, sku_id, category, supplier_id, stock_snapshot_date FROM ({SILVER_STOCK_SQL})
+           WHERE stock_snapshot_date IS NOT NULL),
+m AS (SELECT *, CASE WHEN lag(category) OVER w IS NOT DISTINCT FROM category
+                      AND lag(supplier_id) OVER w IS NOT DISTINCT FROM supplier_id
+                      AND row_number() OVER w > 1 THEN 0 ELSE 1 END AS start,
+             max(stock_snapshot_date) OVER (PARTITION BY warehouse_id, sku_id) AS latest
+      FROM s WINDOW w AS (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date)),
+r AS (SELECT *, sum(start) OVER (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM m)
+SELECT warehouse_id, sku_id, category, supplier_id, min(stock_snapshot_date) AS valid_from,
+  max(stock_snapshot_date) AS valid_to, max(stock_snapshot_date) = max(latest) AS is_current
+FROM r GROUP BY warehouse_id, sku_id, run, category, supplier_id
+"""
+
+RESOLVE_LANDING_FILES_SQL = """
+WITH files AS (SELECT DISTINCT 'warehouse_stock' AS feed, source_file FROM stock_feed
+               UNION SELECT DISTINCT 'shipping_events', source_file FROM shipping_feed),
+tagged AS (SELECT feed, source_file,
+             TRY_CAST(nullif(regexp_extract(source_file, '(^|/)landing/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$', 3), '')
+                      AS DATE) AS d,
+             regexp_matches(source_file, '(^|/)landing/([^/]+)/[^/]+$') AS is_base FROM files),
+bounds AS (SELECT min(landing_date) AS lo, max(landing_date) AS hi FROM
+           (SELECT landing_date FROM stock_feed UNION ALL SELECT landing_date FROM shipping_feed)),
+days AS (SELECT f.feed, CAST(g.generate_series AS DATE) AS load_date
+         FROM (SELECT DISTINCT feed FROM files) f, bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) g),
+dated AS (SELECT t.feed, t.d AS load_date, t.source_file FROM tagged t, bounds WHERE t.d BETWEEN bounds.lo AND bounds.hi)
+SELECT feed, load_date, source_file, false AS used_fallback FROM dated
+UNION ALL
+SELECT d.feed, d.load_date, t.source_file, true
+FROM days d JOIN tagged t ON t.feed = d.feed AND t.d IS NULL AND t.is_base
+WHERE NOT EXISTS (SELECT 1 FROM dated x WHERE x.feed = d.feed AND x.load_date = d.load_date)
+"""
+
 EXPECTED_SQL = {
     "replay_stock_history": RAW_STOCK_SQL,
     "replay_shipping_history": RAW_SHIPPING_SQL,
@@ -534,4 +725,16 @@ EXPECTED_SQL = {
     "shipment_status_timeline": SHIPMENT_STATUS_TIMELINE_SQL,
     "source_freshness": SOURCE_FRESHNESS_SQL,
     "ndd_monitor": NDD_MONITOR_SQL,
+    "key_variant_report": KEY_VARIANT_REPORT_SQL,
+    "duplicate_line_report": DUPLICATE_LINE_REPORT_SQL,
+    "null_rate_history": NULL_RATE_HISTORY_SQL,
+    "declared_data_tests": DECLARED_DATA_TESTS_SQL,
+    "alert_transitions": ALERT_TRANSITIONS_SQL,
+    "sku_shipping_velocity": SKU_SHIPPING_VELOCITY_SQL,
+    "worst_ndd_lanes": WORST_NDD_LANES_SQL,
+    "exception_report": EXCEPTION_REPORT_SQL,
+    "multi_order_shipments": MULTI_ORDER_SHIPMENTS_SQL,
+    "stockout_streaks": STOCKOUT_STREAKS_SQL,
+    "sku_attribute_history": SKU_ATTRIBUTE_HISTORY_SQL,
+    "resolve_landing_files": RESOLVE_LANDING_FILES_SQL,
 }
