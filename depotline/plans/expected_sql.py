@@ -689,6 +689,14 @@ FROM days d JOIN tagged t ON t.feed = d.feed AND t.d IS NULL AND t.is_base
 WHERE NOT EXISTS (SELECT 1 FROM dated x WHERE x.feed = d.feed AND x.load_date = d.load_date)
 """
 
+INCREMENTAL_STOCK_REFRESH_SQL = f"""
+SELECT * EXCLUDE (gld_updated_at) FROM ({_alerts(SILVER_STOCK_SQL, "DATE '0001-01-01'")})
+"""
+
+INCREMENTAL_DELIVERY_REFRESH_SQL = f"""
+SELECT * EXCLUDE (gld_updated_at) FROM ({_scorecard(SILVER_SHIPPING_SQL, "DATE '2026-08-02'")})
+"""
+
 EXPECTED_SQL = {
     "replay_stock_history": RAW_STOCK_SQL,
     "replay_shipping_history": RAW_SHIPPING_SQL,
@@ -737,4 +745,7 @@ EXPECTED_SQL = {
     "stockout_streaks": STOCKOUT_STREAKS_SQL,
     "sku_attribute_history": SKU_ATTRIBUTE_HISTORY_SQL,
     "resolve_landing_files": RESOLVE_LANDING_FILES_SQL,
+    "compact_table": RAW_STOCK_SQL,
+    "incremental_stock_refresh": INCREMENTAL_STOCK_REFRESH_SQL,
+    "incremental_delivery_refresh": INCREMENTAL_DELIVERY_REFRESH_SQL,
 }
