@@ -4,7 +4,8 @@ A logistic regression (Spark MLlib, trained on the cluster) over one-hot
 carrier, warehouse, region, service level and ship weekday, fitted on
 delivered shipments with a promise.  Delivered shipments that shipped in
 the last ``holdout_days`` days are held out to measure the model's AUC,
-reported next to every score so a reader can judge it.
+reported next to every score so a reader can judge it; the AUC is
+integrated from score bins, so its cost does not grow on the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -52,20 +52,40 @@ def pipeline(reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*index, onehot, assemble, LogisticRegression(regParam=reg, maxIter=50)])
 
 
+def binned_auc(scored: DataFrame, score: F.Column, bins: int = 1000) -> float | None:
+    """Area under the ROC curve from score bins.
+
+    Scores in [0, 1] are counted per bin and label in one aggregate, so
+    only ``bins + 1`` rows reach the driver whatever the data size; the
+    curve is then integrated with the trapezoid rule.
+    """
+    counts = (scored.select(F.floor(score * bins).alias("b"), "label").groupBy("b")
+              .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")).collect())
+    pos = sum(r["pos"] for r in counts)
+    neg = sum(r["neg"] for r in counts)
+    if not pos or not neg:
+        return None
+    area, tp = 0.0, 0.0
+    for r in sorted(counts, key=lambda r: -r["b"]):
+        area += r["neg"] * (tp + r["pos"] / 2)
+        tp += r["pos"]
+    return area / (pos * neg)
+
+
 def late_delivery_risk(silver: DataFrame, last_day: dt.date, holdout_days: int = 14) -> DataFrame:
     """Open shipments with their probability of a late delivery, the held-out AUC and the base rate."""
     rows = training_rows(silver)
     cut = last_day - dt.timedelta(days=holdout_days)
     train, held = rows.filter(F.col("ship_date") <= F.lit(cut)), rows.filter(F.col("ship_date") > F.lit(cut))
     model = pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(held))
+    risk = vector_to_array("probability")[1]
+    auc = binned_auc(model.transform(held), risk)
     base = train.agg(F.avg("label")).first()[0]
     scored = model.transform(open_rows(silver))
-    risk = vector_to_array("probability")[1]
     return scored.select(
         "shipment_id", "carrier_id", "warehouse_id", "region", "service_level_normalized", "ship_weekday",
         "ship_date", "promised_delivery", "shipment_status_normalized",
         risk.alias("late_risk"),
         F.when(risk >= F.lit(2 * base), "HIGH").when(risk >= F.lit(base), "ELEVATED").otherwise("NORMAL")
         .alias("risk_band"),
-        F.lit(auc).alias("holdout_auc"), F.lit(base).alias("base_late_rate"))
+        F.lit(auc).cast("double").alias("holdout_auc"), F.lit(base).alias("base_late_rate"))

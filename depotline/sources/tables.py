@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,17 +139,14 @@ class TableStore:
             present = set(self._list_dirs(staging))
             source = self.spark.read.schema(new_rows.schema).option("basePath", staging).parquet(staging)
         else:
-            written = Observation(f"written-{uuid.uuid4().hex[:8]}")
-            present = None
-            source = _balanced(new_rows, partition_by).observe(
-                written, F.collect_set(F.struct(F.col(partition_by).alias("v"))).alias("parts"))
+            present, source = None, _balanced(new_rows, partition_by)
         if present is None or present:
             (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition_by).parquet(path))
         if present is None:
-            # The written partition values are observed during the write itself, not recomputed.
-            present = {f"{partition_by}={NULL_PARTITION if r['v'] is None else _partition_text(r['v'])}"
-                       for r in written.get["parts"]}
+            # Partition values present in the new rows: a small distinct aggregate over them.
+            present = {f"{partition_by}={NULL_PARTITION if v is None else _partition_text(v)}"
+                       for v in [r[0] for r in new_rows.select(partition_by).distinct().collect()]}
         data_schema = T.StructType([f for f in new_rows.schema.fields if f.name != partition_by])
         for value in touched:
             folder = f"{partition_by}={NULL_PARTITION if value is None else _partition_text(value)}"
@@ -186,12 +183,11 @@ class TableStore:
         incoming ones it is first aligned to them (``sync_schema``).
         """
         if not self.exists(name):
-            written = Observation(f"created-{uuid.uuid4().hex[:8]}")
-            self.write(incoming.observe(written, F.count(F.lit(1)).alias("n"),
-                                        F.collect_set(F.struct(F.col(partition_by).alias("v"))).alias("parts")),
-                       name, partition_by)
-            touched = [r["v"] for r in written.get["parts"]]
-            return UpsertResult(written.get["n"], 0, 0, len(touched), touched)
+            table = self.write(incoming, name, partition_by)
+            stats = table.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.struct(F.col(partition_by).alias("v")))
+                              .alias("parts")).first()
+            touched = [r["v"] for r in stats["parts"]]
+            return UpsertResult(stats["n"], 0, 0, len(touched), touched)
         if sync_schema and set(self.read(name).columns) != set(incoming.columns):
             self.sync_schema(name, incoming.schema, partition_by)
         target = self.read(name)

@@ -100,3 +100,18 @@ def test_approximate_distinct_within_bound(spark):
              .agg(F.count_distinct("customer_id").alias("exact")))
     for r in est.join(exact, ["region", "week_start"]).collect():
         assert abs(r.customers_estimate - r.exact) <= max(0.05 * r.exact, 5 if r.exact <= 100 else 0)
+
+
+def test_binned_auc_matches_pairwise_count(spark):
+    import random
+
+    from depotline.plans.risk_model import binned_auc
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(7)
+    rows = [(round(rnd.random(), 3), float(rnd.random() < 0.3)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "s double, label double")
+    pos = [s for s, y in rows if y == 1.0]
+    neg = [s for s, y in rows if y == 0.0]
+    exact = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert abs(binned_auc(df, F.col("s")) - exact) < 0.01
