@@ -697,6 +697,39 @@ INCREMENTAL_DELIVERY_REFRESH_SQL = f"""
 SELECT * EXCLUDE (gld_updated_at) FROM ({_scorecard(SILVER_SHIPPING_SQL, "DATE '2026-08-02'")})
 """
 
+
+
+def _json_value(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    typ = f"json_type(line, {path})"
+    text = f"json_extract_string(line, {path})"
+    if kind == "bigint":
+        return f"CASE WHEN ok AND {typ} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT) END"
+    if kind == "decimal":
+        return (f"CASE WHEN ok AND {typ} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({text} AS DECIMAL(12,4))"
+                f" = TRY_CAST({text} AS DECIMAL(38,18)) THEN TRY_CAST({text} AS DECIMAL(12,4)) END")
+    if kind == "date":
+        return (f"CASE WHEN ok AND {typ} = 'VARCHAR' AND regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')"
+                f" THEN TRY_CAST({text} AS DATE) END")
+    if kind == "timestamp":
+        return (f"CASE WHEN ok AND {typ} = 'VARCHAR' AND regexp_matches({text}, "
+                f"'^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')"
+                f" THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMP)) END")
+    return f"CASE WHEN ok AND {typ} = 'VARCHAR' THEN {text} END"
+
+
+_JSON_KINDS = {"units_shipped": "bigint", "shipping_cost": "decimal", "promised_delivery": "date",
+               "actual_delivery": "date", "ship_date": "date", "event_timestamp": "timestamp"}
+
+READ_SHIPPING_JSON_SQL = f"""
+SELECT {", ".join(f"{_json_value(c, _JSON_KINDS.get(c, 'string'))} AS {c}" for c in SHIPPING_COLUMNS)},
+  source_file, line_no, NOT ok AS corrupt
+FROM (SELECT source_file, line_no, j AS line, j IS NOT NULL AS ok FROM (
+        SELECT source_file, line_no, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j FROM (
+          SELECT source_file, line_no, CASE WHEN json_valid(line) THEN line END AS v
+          FROM landing_lines WHERE feed = 'shipping_events' AND NOT regexp_matches(line, '^\\s*$'))))
+"""
+
 EXPECTED_SQL = {
     "replay_stock_history": RAW_STOCK_SQL,
     "replay_shipping_history": RAW_SHIPPING_SQL,
@@ -746,6 +779,7 @@ EXPECTED_SQL = {
     "sku_attribute_history": SKU_ATTRIBUTE_HISTORY_SQL,
     "resolve_landing_files": RESOLVE_LANDING_FILES_SQL,
     "compact_table": RAW_STOCK_SQL,
+    "read_shipping_json": READ_SHIPPING_JSON_SQL,
     "incremental_stock_refresh": INCREMENTAL_STOCK_REFRESH_SQL,
     "incremental_delivery_refresh": INCREMENTAL_DELIVERY_REFRESH_SQL,
 }
