@@ -730,6 +730,26 @@ FROM (SELECT source_file, line_no, j AS line, j IS NOT NULL AS ok FROM (
           FROM landing_lines WHERE feed = 'shipping_events' AND NOT regexp_matches(line, '^\\s*$'))))
 """
 
+_DECLARED_KEYS = "[" + ", ".join(f"'{c}'" for c in SHIPPING_COLUMNS) + "]"
+
+MALFORMED_JSON_LINES_SQL = f"""
+SELECT source_file, line_no, problems FROM (
+  SELECT source_file, line_no,
+    CASE WHEN NOT ok THEN ['not_json'] ELSE list_filter([
+      CASE WHEN len(list_filter(json_keys(line), lambda k: NOT list_contains({_DECLARED_KEYS}, k))) > 0
+           THEN 'unknown_key' END,
+      CASE WHEN len(list_filter({_DECLARED_KEYS}, lambda c: NOT list_contains(json_keys(line), c))) > 0
+           THEN 'missing_key' END,
+      {", ".join(f"CASE WHEN json_type(line, '$.{c}') IS NOT NULL AND json_type(line, '$.{c}') <> 'NULL' AND "
+                 f"({_json_value(c, _JSON_KINDS.get(c, 'string'))}) IS NULL THEN 'bad_value:{c}' END"
+                 for c in SHIPPING_COLUMNS)}], lambda p: p IS NOT NULL) END AS problems
+  FROM (SELECT source_file, line_no, j AS line, j IS NOT NULL AS ok FROM (
+          SELECT source_file, line_no, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j FROM (
+            SELECT source_file, line_no, CASE WHEN json_valid(line) THEN line END AS v
+            FROM landing_lines WHERE feed = 'shipping_events' AND NOT regexp_matches(line, '^\\s*$')))))
+WHERE len(problems) > 0
+"""
+
 EXPECTED_SQL = {
     "replay_stock_history": RAW_STOCK_SQL,
     "replay_shipping_history": RAW_SHIPPING_SQL,
@@ -780,6 +800,7 @@ EXPECTED_SQL = {
     "resolve_landing_files": RESOLVE_LANDING_FILES_SQL,
     "compact_table": RAW_STOCK_SQL,
     "read_shipping_json": READ_SHIPPING_JSON_SQL,
+    "malformed_json_lines": MALFORMED_JSON_LINES_SQL,
     "incremental_stock_refresh": INCREMENTAL_STOCK_REFRESH_SQL,
     "incremental_delivery_refresh": INCREMENTAL_DELIVERY_REFRESH_SQL,
 }
