@@ -750,6 +750,17 @@ SELECT source_file, line_no, problems FROM (
 WHERE len(problems) > 0
 """
 
+INGEST_SHIPPING_LANDING_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT {", ".join(SHIPPING_COLUMNS)}, DATE '2026-11-01' AS _ingestion_date,
+    TIMESTAMPTZ '2026-11-01 01:00:00+00' AS _ingested_at, 'shipping_events' AS _source_name,
+    'run_20261101' AS _pipeline_run_id,
+    row_number() OVER (PARTITION BY shipment_id, order_id
+                       ORDER BY event_timestamp DESC NULLS LAST, {_desc(_SHIP_TIE)}) AS rn
+  FROM ({READ_SHIPPING_JSON_SQL}))
+WHERE rn = 1
+"""
+
 EXPECTED_SQL = {
     "replay_stock_history": RAW_STOCK_SQL,
     "replay_shipping_history": RAW_SHIPPING_SQL,
@@ -801,6 +812,7 @@ EXPECTED_SQL = {
     "compact_table": RAW_STOCK_SQL,
     "read_shipping_json": READ_SHIPPING_JSON_SQL,
     "malformed_json_lines": MALFORMED_JSON_LINES_SQL,
+    "ingest_shipping_landing": INGEST_SHIPPING_LANDING_SQL,
     "incremental_stock_refresh": INCREMENTAL_STOCK_REFRESH_SQL,
     "incremental_delivery_refresh": INCREMENTAL_DELIVERY_REFRESH_SQL,
 }
