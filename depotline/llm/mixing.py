@@ -81,7 +81,7 @@ def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | Non
     named = {f"_{d}": shares for d, shares in (targets or {}).items()}
     raked = work.save(rake(cells, dimensions, named, smoothing)
                       .select(*dimensions, "tokens", (F.col("weight") / F.col("tokens")).alias("_ratio")), "raked")
-    whole = raked.where("_ratio > 0").agg(F.percentile("_ratio", 1 - SCARCE, "tokens")).first()[0] or 1.0
+    whole = raked.where("_ratio > 0").agg(F.percentile("_ratio", 1 - SCARCE, F.col("tokens"))).first()[0] or 1.0
     raked = raked.select(*dimensions, F.least(F.col("_ratio") / whole, F.lit(1.0)).alias("_probability"))
     draw = F.pmod(F.coalesce(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(0)), F.lit(1 << 30)) / F.lit(1 << 30)
     by_text = F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30)
