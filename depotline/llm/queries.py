@@ -5,16 +5,47 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import exact_dedup, mixing, near_dedup, packing, quality_rules
+from depotline.llm import (exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules,
+                           toxicity)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, told from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines whose template recurs across documents."""
+    return line_dedup.drop_recurring_lines(_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a network that learns from three of four folds."""
+    docs, held_out = _documents(spark, folder).select("doc_id", "text", "lang"), _fold(4) == 2
+    network = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, by a model that learns from the labels of four of five folds."""
+    docs, held_out = _documents(spark, folder).select("doc_id", "text"), _fold(5) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in each document."""
+    return license_scan.scan_licenses(_documents(spark, folder))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80% of their runs of four words."""
     return near_dedup.near_duplicates(_documents(spark, folder), shingle_words=4)
