@@ -1,34 +1,39 @@
 """Toxicity of texts: a learned lexicon, matched with misspellings and weighed by context.
 
-The lexicon is a trie.  Intersecting it with Levenshtein automata gives one
-table of states that accepts every word within one edit of a term, so all
-words of a batch are matched together, one byte a step.  Each match is then
+The lexicon is a trie of word stems.  Intersecting it with Levenshtein
+automata gives one table of states that accepts every word beginning within
+one edit of a stem, so all words of a batch are matched together, one byte a
+step.  Each match is then
 weighed by what surrounds it: a term quoted or reported counts less than
 one that is used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depotline.llm.sampling import sample_per_label
 from depotline.llm.words import LOWER, slices, text_bytes
+from depotline.llm.workspace import Workspace
 
 #: Labelled documents of each kind that the lexicon and the weights are learned from.
-TRAINING_DOCUMENTS = 3000
-LARGEST_LEXICON = 200
+TRAINING_DOCUMENTS = 1500
+LARGEST_LEXICON = 100
+SHORTEST_STEM, LONGEST_STEM = 4, 12
 #: Terms shorter than this match only as they are spelled.
 LEAST_TO_MISSPELL = 5
 #: How surprising a term's counts must be if it had no meaning (natural log of the odds against), given many candidate words.
 LEAST_EVIDENCE = 16.0
 MISSPELLED, QUOTED = 0.7, 0.25
+#: Share of clean texts in which near spellings of a stem may occur; beyond it, the stem matches only as it is spelled.
+ORDINARY = 0.002
 CONTEXT_BYTES = 60
 #: Words near a term that show it is reported, not used.
 REPORTING = frozenset("said says called calls wrote writes word words term quote quoted insult insults".split())
@@ -42,7 +47,10 @@ MASKS = np.isin(np.arange(256), np.frombuffer(b"*@$!", np.uint8))
 
 @dataclass
 class Matcher:
-    """State 0 is dead and 1 the start; ``accepts`` holds 1 + term index, with ``edits`` beside it."""
+    """State 0 is dead and 1 the start; ``accepts`` holds 1 + term index, with ``edits`` beside it.
+
+    Terms are stems: a word may go on after them.
+    """
 
     terms: list[str]
     step: np.ndarray
@@ -50,12 +58,16 @@ class Matcher:
     edits: np.ndarray
 
     @classmethod
-    def build(cls, terms: Iterable[str]) -> Matcher:
-        """The trie of all terms intersected with their Levenshtein automata, as one deterministic table."""
+    def build(cls, terms: Iterable[str], strict: Collection[str] = ()) -> Matcher:
+        """The trie of all terms intersected with their Levenshtein automata, as one deterministic table.
+
+        ``strict`` terms, and short ones, match without edits only.
+        """
         terms = list(terms)
+        loose_terms = {t for t in terms if len(t) >= LEAST_TO_MISSPELL and t not in strict}
         children, ends, lenient = [{}], {}, [False]
         for index, term in enumerate(terms):
-            node, loose = 0, len(term) >= LEAST_TO_MISSPELL
+            node, loose = 0, term in loose_terms
             lenient[0] |= loose
             for byte in term.encode():
                 if byte not in children[node]:
@@ -75,9 +87,14 @@ class Matcher:
                         out[after] = min(out.get(after, 1), 1)
             return tuple(sorted(out.items()))
 
+        def final(state: tuple) -> list[tuple[int, int]]:
+            return [(e, ends[node]) for node, e in state if node in ends and (e == 0 or terms[ends[node]] in loose_terms)]
+
         def follow(state: tuple, byte: int | None) -> tuple:
             out: dict[int, int] = {}
             for node, edits in state:
+                if node in ends and (edits == 0 or terms[ends[node]] in loose_terms):
+                    out[node] = min(out.get(node, edits), edits)  # the word goes on after its stem
                 after = children[node].get(byte)
                 if after is not None:
                     out[after] = min(out.get(after, edits), edits)
@@ -102,9 +119,8 @@ class Matcher:
             rows.append(row)
         accepts, edits = np.zeros(len(known), np.int32), np.zeros(len(known), np.int32)
         for state, k in known.items():
-            final = [(e, ends[node]) for node, e in state if node in ends and (e == 0 or len(terms[ends[node]]) >= LEAST_TO_MISSPELL)]
-            if final:
-                edits[k], accepts[k] = min(final)[0], min(final)[1] + 1
+            if reached := final(state):
+                edits[k], accepts[k] = min(reached)[0], min(reached)[1] + 1
         return cls(terms, np.stack(rows), accepts, edits)
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,10 +142,10 @@ class Matcher:
 
 @dataclass
 class ToxicityModel:
-    """A lexicon, spellings near it that are ordinary words, and the logistic curve from abuse to chance."""
+    """A lexicon, the uses of each term that mean nothing yet, and the logistic curve from abuse to chance."""
 
     matcher: Matcher
-    ordinary: frozenset[str]
+    free_uses: np.ndarray
     slope: float = 4.0
     bias: float = -3.0
 
@@ -149,16 +165,19 @@ class ToxicityModel:
         starts = np.flatnonzero(word & (~before | edge[:-1]))
         ends = np.flatnonzero(word & (~after | edge[1:])) + 1
         which, term, edits = self.matcher.match(lower, starts, ends)
-        weights, terms = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for k, t, e in zip(which, term, edits, strict=True):
+        uses: dict[tuple[int, int], float] = {}
+        terms: list[list[str]] = [[] for _ in range(len(texts))]
+        for k, t, e in zip(which.tolist(), (term - 1).tolist(), edits.tolist(), strict=True):
             low, high = starts[k], ends[k]
-            if e and lower[low:high].tobytes().decode(errors="replace") in self.ordinary:
-                continue
             text = int(np.searchsorted(bounds, low, "right")) - 1
             left = data[max(bounds[text], low - CONTEXT_BYTES):low].tobytes().decode(errors="ignore")
             right = data[high:min(bounds[text + 1], high + CONTEXT_BYTES)].tobytes().decode(errors="ignore")
-            weights[text] += (MISSPELLED if e else 1.0) * (QUOTED if reported(left, right) else 1.0)
-            terms[text].append(self.matcher.terms[t - 1])
+            weight = (MISSPELLED if e else 1.0) * (QUOTED if reported(left, right) else 1.0)
+            uses[text, t] = uses.get((text, t), 0.0) + weight
+            terms[text].append(("~" if e else "") + self.matcher.terms[t])
+        weights = np.zeros(len(texts))
+        for (text, t), used in uses.items():
+            weights[text] += max(0.0, used - self.free_uses[t])
         return weights, terms
 
 
@@ -169,43 +188,66 @@ def reported(left: str, right: str) -> bool:
     return quoted or (inside and not REPORTING.isdisjoint((left + " " + right).lower().replace(",", " ").replace(":", " ").split()))
 
 
-def learn_lexicon(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Terms that mark toxic texts, and ordinary words.
+def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Natural log of the odds against these counts if the term had no meaning."""
+    share = n_toxic / (n_toxic + n_clean)
+    part = [F.when(n > 0, n * F.log(n / (toxic + clean) / expected)).otherwise(0.0) for n, expected in ((toxic, share), (clean, 1 - share))]
+    return part[0] + part[1]
+
+
+def learn_lexicon(sample: DataFrame) -> tuple[list[str], list[int]]:
+    """Word stems that mark toxic texts, and how many uses of each mean nothing.
 
-    A term occurs in at least 1% of toxic texts, ten times as often as in
-    others, more often than chance explains, and beside many different words:
-    the words of one text that was copied often always have the same neighbour.
+    A stem occurs in at least 1% of toxic texts, more often than chance
+    explains, and beside many different words: the words of one text that was
+    copied often always have the same neighbour.  A stem that marks texts
+    better when it occurs twice has one free use.  Of stems that begin alike,
+    only the most telling one is taken.
     """
+    total = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = total.get(1, 0), total.get(0, 0)
+    if not n_toxic or not n_clean:
+        return [], []
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     pairs = F.transform("words", lambda w, k: F.struct(w.alias("word"), F.get("words", k + 1).alias("next")))
     seen = (sample.select("id", "toxic", words.alias("words")).select("id", "toxic", F.inline(pairs))
-            .where("length(word) between 4 and 20"))
-    counts = seen.groupBy("word").agg(
-        F.count_distinct(F.when(F.col("toxic") == 1, F.col("id"))).alias("toxic"), F.count_distinct(F.when(F.col("toxic") == 0, F.col("id"))).alias("clean"),
+            .where(F.length("word") >= SHORTEST_STEM).groupBy("id", "toxic", "word").agg(F.count(F.lit(1)).alias("n"), F.min("next").alias("next")))
+    lengths = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
+    stems = (seen.select("id", "toxic", "n", "next", F.explode(F.transform(lengths, lambda k: F.substring(F.col("word"), F.lit(1), k))).alias("stem"))
+             .groupBy("id", "toxic", "stem").agg(F.sum("n").alias("n"), F.min("next").alias("next")))
+
+    def texts(toxic: int, uses: int) -> Column:
+        return F.count_if((F.col("toxic") == toxic) & (F.col("n") >= uses))
+
+    counts = stems.groupBy("stem").agg(
+        *[texts(t, u).alias(f"{name}_{u}") for t, name in ((1, "toxic"), (0, "clean")) for u in (1, 2)],
         F.approx_count_distinct(F.when(F.col("toxic") == 1, F.col("next"))).alias("neighbours"))
-    total = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
-    n_toxic, n_clean = total.get(1, 0), total.get(0, 0)
-    expected = n_toxic / max(n_toxic + n_clean, 1)
-    both = F.col("toxic") + F.col("clean")
-    evidence = (F.col("toxic") * F.log(F.col("toxic") / both / max(expected, 1e-9))
-                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both / max(1 - expected, 1e-9))).otherwise(0))
-    marked = counts.where((F.col("toxic") >= 0.01 * n_toxic) & (F.col("neighbours") >= F.col("toxic") * 0.5) & (evidence >= LEAST_EVIDENCE)
-                          & (F.col("toxic") / max(n_toxic, 1) >= 10 * (F.col("clean") + 0.5) / max(n_clean, 1)))
-    terms = [r[0] for r in marked.orderBy(F.desc("toxic"), "word").limit(LARGEST_LEXICON).collect()]
-    near = F.lit(False)
-    for term in terms:
-        near = near | (F.levenshtein("word", F.lit(term), 1) == 1)
-    ordinary = [r[0] for r in counts.where((F.col("clean") >= 2) & near).select("word").collect()] if terms else []
-    return terms, ordinary
+    once, twice = [F.when(F.col(f"toxic_{u}") * n_clean > F.col(f"clean_{u}") * n_toxic * 5,
+                          _evidence(F.col(f"toxic_{u}"), F.col(f"clean_{u}"), n_toxic, n_clean)).otherwise(0.0) for u in (1, 2)]
+    marked = (counts.select("stem", "toxic_1", "neighbours", once.alias("once"), twice.alias("twice"))
+              .where((F.col("toxic_1") >= 0.01 * n_toxic) & (F.col("neighbours") >= F.col("toxic_1") * 0.4)
+                     & (F.greatest("once", "twice") >= LEAST_EVIDENCE)))
+    ordered = marked.orderBy(F.desc(F.greatest("once", "twice")), F.desc(F.length("stem")), "stem").limit(20 * LARGEST_LEXICON).collect()
+    taken: dict[str, int] = {}
+    for r in ordered:
+        if len(taken) < LARGEST_LEXICON and not any(r.stem.startswith(t) or t.startswith(r.stem) for t in taken):
+            taken[r.stem] = int(r.twice > r.once)
+    return list(taken), list(taken.values())
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic") -> ToxicityModel:
     """A model fitted to a bounded sample of texts labelled 1 or 0; without any, it finds nothing."""
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label).alias("toxic"))
-    sample = sample_per_label(rows, "toxic", F.coalesce(F.col("id").cast("string"), F.col("text")), TRAINING_DOCUMENTS)
-    terms, ordinary = learn_lexicon(sample)
-    model = ToxicityModel(Matcher.build(terms), frozenset(ordinary))
+    sample = Workspace(labelled.sparkSession, "toxicity").save(
+        sample_per_label(rows, "toxic", F.coalesce(F.col("id").cast("string"), F.col("text")), TRAINING_DOCUMENTS), "sample")
+    terms, free_uses = learn_lexicon(sample)
+    loose = ToxicityModel(Matcher.build(terms), np.array(free_uses))
+    near = (sample.where("toxic = 0").select(F.explode(F.array_distinct(_scored(loose)(F.col("text")).getField("terms"))).alias("term"))
+            .where("term like '~%'").groupBy("term").count())
+    n_clean = sample.where("toxic = 0").count()
+    strict = {r.term[1:] for r in near.where(F.col("count") > ORDINARY * n_clean).collect()}
+    model = ToxicityModel(Matcher.build(terms, strict), np.array(free_uses))
     judged = sample.select("toxic", _scored(model)(F.col("text")).getField("abuse").alias("abuse")).toPandas()
     if judged["toxic"].nunique() == 2:
         _fit_curve(model, judged["abuse"].to_numpy(), judged["toxic"].to_numpy(float))
@@ -242,7 +284,7 @@ def _scored(model: ToxicityModel):
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and the lexicon ``terms`` found.
 
-    Only the text counts.  Null and empty texts get the score of a text without any term.
+    Misspelled terms are marked ``~``.  Only the text counts.  Null and empty texts get the score of a text without any term.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), _scored(model)(F.col(text_col)).alias("_s"))
     return rows.select("doc_id", F.col("_s.score").alias("score"), (F.col("_s.score") >= 0.5).cast("int").alias("predicted"),
