@@ -7,14 +7,16 @@ throughout a band become candidates, the collision-corrected estimate of
 their similarity rules out unlikely pairs, and the full sets decide.
 
 No group of candidates is expanded into all its pairs.  Each bucket first
-proposes one pivot for everybody else in it; confirmed links merge their
-documents into components, and only members of different components in one
-bucket are then compared further, sketch by sketch, in blocks.
+proposes one pivot for everybody else in it, and confirmed links merge their
+documents into components.  Where a bucket still has several components,
+sketches are compared in blocks to find the components that lie close
+together, and only within such a cluster are further documents compared in
+full.  Blocks report the links that join components, not all they find.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -125,13 +127,20 @@ def _sketches(size: int):
     return sketched
 
 
+def reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union; empty sets share nothing."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)) or not len(a):
+        return False
+    both = int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _similar(size: int, percent: int):
     @F.arrow_udf(T.BooleanType())
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(shingle_sets(left, size), shingle_sets(right, size), strict=True):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
+            out.append(reaches(a, b, percent))
         return pa.array(out, pa.bool_())
 
     return similar
@@ -149,29 +158,83 @@ def _likely(similarity: float):
     return likely
 
 
-def _pairs_in_blocks(similarity: float):
-    """Pairs of one bucket's members that belong to different components and may be similar."""
+def _near_others(table: pa.Table, similarity: float) -> Generator[tuple[int, int], bool, None]:
+    """Row pairs of two blocks that belong to different components and may be similar, likeliest first for each row.
+
+    The caller sends back whether to join the pair's components, which spares
+    all further pairs between them.
+    """
     least = lowest_estimate(similarity)
+    root = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+    registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    sizes, home = table["n_shingles"].to_numpy().astype(float), table["home"].to_numpy()
+    within_block = table["i"][0] == table["j"][0]
+    for k in range(len(root)):
+        others = k + 1 + np.flatnonzero((root[k + 1:] != root[k]) & (within_block | (home[k + 1:] != home[k])))
+        if not len(others):
+            continue
+        likeness = estimate((registers[others] == registers[k]).sum(axis=1), np.full(len(others), sizes[k]), sizes[others])
+        for other in others[np.argsort(-likeness)][:np.count_nonzero(likeness >= least)]:
+            if root[other] != root[k] and (yield k, int(other)):
+                root[root == root[other]] = root[k]
+
+
+def _close_components(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of components that hold a likely pair, enough of them to connect all that do."""
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, components = table["id"].to_numpy(), table["component"].to_numpy()
-        registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        sizes, home = table["n_shingles"].to_numpy().astype(float), table["home"].to_numpy()
-        within_block = table["i"][0] == table["j"][0]
-        left, right = [], []
-        for k in range(len(ids)):
-            others = np.flatnonzero((components != components[k]) & (ids > ids[k]) & (within_block | (home != home[k])))
-            if len(others):
-                agreeing = (registers[others] == registers[k]).sum(axis=1)
-                near = others[estimate(agreeing, np.full(len(others), sizes[k]), sizes[others]) >= least]
-                left.append(np.full(len(near), ids[k]))
-                right.append(ids[near])
-        joined = [np.concatenate(x or [np.zeros(0, np.int64)]) for x in (left, right)]
-        return pa.table({"a": pa.array(joined[0], pa.int64()), "b": pa.array(joined[1], pa.int64())})
+        pairs, found = _near_others(table, similarity), []
+        pair = next(pairs, None)
+        while pair:
+            found.append(pair)
+            pair = _answer(pairs, True)
+        return _columns(table["component"], found)
 
     return compare
 
 
+def _confirmed_links(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Similar documents of different components, enough of them to connect all that are linked."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        pairs, found = _near_others(table, percent / 100), []
+        sets = list(shingle_sets(table["text"].combine_chunks(), size))
+        pair = next(pairs, None)
+        while pair:
+            linked = reaches(sets[pair[0]], sets[pair[1]], percent)
+            if linked:
+                found.append(pair)
+            pair = _answer(pairs, linked)
+        return _columns(table["id"], found)
+
+    return compare
+
+
+def _answer(pairs: Generator[tuple[int, int], bool, None], joined: bool) -> tuple[int, int] | None:
+    try:
+        return pairs.send(joined)
+    except StopIteration:
+        return None
+
+
+def _columns(values: pa.ChunkedArray, pairs: list[tuple[int, int]]) -> pa.Table:
+    at = np.array(pairs, np.int64).reshape(-1, 2)
+    values = values.to_numpy()
+    return pa.table({"a": values[at].min(axis=1), "b": values[at].max(axis=1)}) if len(at) else pa.table(
+        {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Deal the members of each group to blocks by id and repeat each member for every pair of blocks it is in.
+
+    A pair (``i``, ``j``) holds about two blocks, whatever the size of its group.
+    """
+    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    return (members.join(sizes, group).withColumn("home", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"i": F.least("home", "other"), "j": F.greatest("home", "other")}).drop("other", "blocks"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates of each document.
@@ -222,21 +285,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for turn in range(PIVOT_ROUNDS + 1):
         placed = work.save(members.join(components, "id", "left")
                            .select("id", "bucket", F.coalesce("component", "id").alias("component")), f"placed-{turn}")
-        open_buckets = (placed.groupBy("bucket")
-                        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
-                             F.min_by("id", F.struct(F.xxhash64("component", F.lit(turn)), "id")).alias("pivot"))
-                        .where("low < high"))
-        open_buckets = work.save(open_buckets, f"buckets-{turn}")
-        if open_buckets.isEmpty():
+        buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.min_by("id", F.struct(F.xxhash64("component", F.lit(turn)), "id")).alias("pivot"))
+        buckets = work.save(buckets.where("low < high").select("bucket", "pivot"), f"buckets-{turn}")
+        if buckets.isEmpty():
             break
         if turn < PIVOT_ROUNDS:
-            pairs = (placed.join(open_buckets, "bucket").where("id <> pivot")
+            pairs = (placed.join(buckets, "bucket").where("id <> pivot")
                      .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
             pairs = pairs.join(left, "a").join(right, "b").where(likely(*[F.col(c) for c in ("ra", "rb", "na", "nb")])).select("a", "b")
+            found = confirmed(work.save(pairs, f"pairs-{turn}"), f"links-{turn}")
         else:
-            pairs = _compare_blocks(placed, open_buckets, side, percent / 100)
-        pairs = work.save(pairs, f"pairs-{turn}")
-        found = confirmed(pairs, f"links-{turn}")
+            close = work.save(_in_blocks(placed.join(buckets.select("bucket"), "bucket"), "bucket").join(side, "id")
+                              .groupBy("bucket", "i", "j").applyInArrow(_close_components(percent / 100), "a long, b long").distinct(), "close")
+            clusters = connected_components(close, work, "clusters").select(F.col("id").alias("component"), F.col("component").alias("cluster"))
+            near = placed.select("id", "component").distinct().join(clusters, "component")
+            found = work.save(_in_blocks(near, "cluster").join(side, "id").join(texts, "id")
+                              .groupBy("cluster", "i", "j").applyInArrow(_confirmed_links(shingle_words, percent), "a long, b long"), f"links-{turn}")
         links = found if links is None else links.unionAll(found)
         components = connected_components(links, work, f"components-{turn}")
 
@@ -257,18 +322,3 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = near_duplicates(docs, id_col, text_col, shingle_words, percent)
     dropped = groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
-
-
-def _compare_blocks(placed: DataFrame, open_buckets: DataFrame, side: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs between components of each bucket, comparing a block of members with a block at a time.
-
-    Members are dealt to blocks by id; each pair of blocks is one group, so a
-    group holds about two blocks whatever the size of its bucket.
-    """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    home = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (placed.join(open_buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("home", home)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "component", "bucket", "home", F.least("home", "other").alias("i"), F.greatest("home", "other").alias("j")))
-    return (dealt.join(side, "id").groupBy("bucket", "i", "j")
-            .applyInArrow(_pairs_in_blocks(similarity), "a long, b long").distinct())
