@@ -1,8 +1,8 @@
 """Lines that recur across documents, found by a log-template tree of fixed depth.
 
 A line's path through the tree is its number of tokens, its leading tokens
-and the rest of its tokens, with variable fields generalised: digits always,
-and one section of the line at a time.  Lines that end at the same leaf
+and the rest of its tokens, with variable fields generalised: tokens with a
+digit always, and one section of the line at a time.  Lines that end at the same leaf
 follow one template, whatever stands in the open section.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.llm.words import BASE, Words, mix, slices, text_bytes
+from depotline.llm.words import BASE, Words, mix, slices
 from depotline.llm.workspace import Workspace
 
 LEADING_TOKENS = 2
@@ -25,6 +25,7 @@ LEAST_TO_GENERALISE = 8
 #: Documents in which a template must occur for its lines to be dropped.
 RECURRING = 10
 
+VARIABLE = np.uint64(1)
 OPEN_SECTION = mix(np.arange(1, SECTIONS + 1, dtype=np.uint64) * BASE)
 
 
@@ -35,12 +36,10 @@ def leaves(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     are 0 for short lines.
     """
     for part in slices(texts):
-        data, bounds = text_bytes(part)
-        digits = (data >= 48) & (data <= 57)
-        same_length = pa.LargeStringArray.from_buffers(
-            len(part), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.where(digits, 48, data).astype(np.uint8)))
-        words = Words(same_length)
-        tokens = words.word_hashes()
+        words = Words(part)
+        digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
+        variable = digits[words.ends] > digits[words.starts]
+        tokens = np.where(variable, VARIABLE, words.word_hashes())
         breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
         line = breaks[words.starts] if len(tokens) else np.zeros(0, np.int64)
         text = np.repeat(np.arange(len(part)), np.diff(words.first))
@@ -60,7 +59,7 @@ def leaves(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 fixed = whole - np.add.reduceat(np.where(section == k, value, np.uint64(0)), heads)
                 found[:, k + 1] = np.where(count >= LEAST_TO_GENERALISE, mix(fixed + count.astype(np.uint64) + OPEN_SECTION[k]), 0)
         first_line = np.searchsorted(text[heads], np.arange(len(part) + 1)) if len(heads) else np.zeros(len(part) + 1, np.int64)
-        offset = breaks[bounds[:-1]]
+        offset = breaks[words.bounds[:-1]]
         for k, (low, high) in enumerate(zip(first_line[:-1], first_line[1:], strict=True)):
             yield line[heads[low:high]] - offset[k], found[low:high]
 
