@@ -272,6 +272,15 @@ def stale_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_reports.stale_shipments(slv, cfg.now)
 
 
+def carrier_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Broken delivery promises per carrier and day; the shipments behind them are written as ``sla_breach_evidence``."""
+    slv, cfg = shipping_silver(spark, folder)
+    tables = store(spark)
+    outcomes = tables.write(delivery_reports.promise_outcomes(slv, shipping_feed(spark, folder), cfg.as_of), "promise_outcomes")
+    tables.write(outcomes.filter(F.col("outcome") != "kept"), "sla_breach_evidence")
+    return delivery_reports.carrier_sla_breaches(outcomes)
+
+
 def service_level_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly service-level mix per warehouse."""
     slv, _ = shipping_silver(spark, folder)

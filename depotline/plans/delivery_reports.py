@@ -207,6 +207,36 @@ def stale_shipments(silver: DataFrame, now: dt.datetime, threshold_hours: float
                        .alias("days_past_promise"))
 
 
+def promise_outcomes(silver: DataFrame, scans: DataFrame, as_of: dt.date) -> DataFrame:
+    """Shipments promised before ``as_of``, each with how its promise ended.
+
+    A promise is kept if any delivery scan of the shipment is dated on or
+    before the promised day, even when a later scan says otherwise.  Else the
+    outcome is ``delivered_late``, ``delivery_undated`` (delivery scans
+    without a date) or ``undelivered`` (no delivery scan).
+    """
+    due = silver.filter(F.col("shipment_id").isNotNull() & F.col("ship_date").isNotNull()
+                        & (F.col("promised_delivery") < F.lit(as_of)))
+    delivered = (scans.filter(normalize_status("shipment_status") == "DELIVERED").groupBy(norm("shipment_id").alias("shipment_id"))
+                 .agg(F.min("actual_delivery").alias("first_delivery"), F.count(F.lit(1)).alias("delivery_scans")))
+    first = F.col("first_delivery")
+    outcome = (F.when(first <= F.col("promised_delivery"), "kept").when(first.isNotNull(), "delivered_late")
+               .when(F.col("delivery_scans").isNotNull(), "delivery_undated").otherwise("undelivered"))
+    return due.join(delivered, "shipment_id", "left").select(
+        "shipment_id", "order_id", "carrier_id", "promised_delivery", "first_delivery", "shipping_cost", outcome.alias("outcome"))
+
+
+def carrier_sla_breaches(outcomes: DataFrame) -> DataFrame:
+    """Broken promises per carrier and promised day, from :func:`promise_outcomes`."""
+    broken = F.col("outcome") != "kept"
+    kinds = ("delivered_late", "delivery_undated", "undelivered")
+    return (outcomes.groupBy("carrier_id", "promised_delivery")
+            .agg(F.count(F.lit(1)).alias("shipments_due"), F.count_if(broken).alias("breached"),
+                 *[F.count_if(F.col("outcome") == kind).alias(kind) for kind in kinds],
+                 F.sum(F.when(broken, F.col("shipping_cost"))).cast("decimal(22,4)").alias("breached_shipping_cost"))
+            .filter(F.col("breached") > 0))
+
+
 def service_level_mix(silver: DataFrame) -> DataFrame:
     """Weekly service-level mix per warehouse, unmapped codes counted as other."""
     lvl = F.col("service_level_normalized")

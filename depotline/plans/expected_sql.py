@@ -414,6 +414,21 @@ WHERE shipment_status_normalized NOT IN ('DELIVERED', 'EXCEPTION') AND event_tim
   AND event_timestamp <= {RUN_AT} - INTERVAL 72 HOUR
 """
 
+CARRIER_SLA_BREACHES_SQL = f"""
+WITH scans AS (SELECT {_norm("shipment_id")} AS id, actual_delivery AS day FROM shipping_feed WHERE {_STATUS} = 'DELIVERED'),
+due AS (
+  SELECT *, EXISTS (SELECT 1 FROM scans WHERE id = shipment_id) AS scanned,
+    EXISTS (SELECT 1 FROM scans WHERE id = shipment_id AND day IS NOT NULL) AS dated,
+    EXISTS (SELECT 1 FROM scans WHERE id = shipment_id AND day <= promised_delivery) AS kept
+  FROM ({SILVER_SHIPPING_SQL})
+  WHERE shipment_id IS NOT NULL AND ship_date IS NOT NULL AND promised_delivery < {AS_OF})
+SELECT carrier_id, promised_delivery, count(*) AS shipments_due, count(*) FILTER (NOT kept) AS breached,
+  count(*) FILTER (NOT kept AND dated) AS delivered_late, count(*) FILTER (scanned AND NOT dated) AS delivery_undated,
+  count(*) FILTER (NOT scanned) AS undelivered,
+  CAST(sum(shipping_cost) FILTER (NOT kept) AS DECIMAL(22,4)) AS breached_shipping_cost
+FROM due GROUP BY ALL HAVING breached > 0
+"""
+
 WAREHOUSE_STOCK_HEALTH_SQL = f"""
 WITH t AS (
   SELECT *, CASE WHEN units_available = 0 AND units_on_order = 0 THEN 'CRITICAL'
@@ -789,6 +804,7 @@ EXPECTED_SQL = {
     "carrier_cost_report": CARRIER_COST_REPORT_SQL,
     "service_level_mix": SERVICE_LEVEL_MIX_SQL,
     "stale_shipments": STALE_SHIPMENTS_SQL,
+    "carrier_sla_breaches": CARRIER_SLA_BREACHES_SQL,
     "warehouse_stock_health": WAREHOUSE_STOCK_HEALTH_SQL,
     "days_of_cover": DAYS_OF_COVER_SQL,
     "stock_position_as_of": STOCK_POSITION_AS_OF_SQL,

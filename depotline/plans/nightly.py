@@ -50,9 +50,12 @@ def run_nightly(spark: SparkSession, store: TableStore, stock_feed: DataFrame, s
         rows = (landing_text.parse_shipping_json(day).filter(~F.col("corrupt")).drop("line_no", "corrupt")
                 .withColumn("landing_date", F.lit(cfg.as_of)))
         incremental.refresh_delivery_rows(store, rows, cfg.as_of, cfg)
-    for name in [incremental.BRONZE_STOCK, incremental.SILVER_STOCK, incremental.GOLD_ALERTS,
-                 incremental.BRONZE_SHIPPING, incremental.SILVER_SHIPPING, incremental.GOLD_SCORECARD]:
-        summary.append(("refresh", name, store.read(name).count(), "SUCCESS", f"as of {cfg.as_of}"))
+    for feed, tables in ((STOCK.name, (incremental.BRONZE_STOCK, incremental.SILVER_STOCK, incremental.GOLD_ALERTS)),
+                         (SHIPPING.name, (incremental.BRONZE_SHIPPING, incremental.SILVER_SHIPPING, incremental.GOLD_SCORECARD))):
+        loaded = status.get(feed) == "SUCCESS"
+        for name in tables:
+            summary.append(("refresh", name, store.read(name).count(), "SUCCESS" if loaded else "SKIPPED",
+                            f"as of {cfg.as_of}" if loaded else f"{feed} was not loaded on {cfg.as_of}"))
     tests = data_tests.declared_tests(store.read(STOCK.raw_table), store.read(SHIPPING.raw_table),
                                       store.read(incremental.GOLD_ALERTS), store.read(incremental.GOLD_SCORECARD))
     for r in tests.collect():

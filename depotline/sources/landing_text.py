@@ -122,8 +122,16 @@ def typed_from_variant(v: Column, name: str, data_type: T.DataType) -> Column:
 
 
 def _json_object(line: Column) -> Column:
+    """The line's value if it is one complete JSON object, else NULL.
+
+    The parser stops after the first value, so whatever follows it on the
+    line shows only when the line is also parsed as a list item and as a
+    field's value.
+    """
     v = F.try_parse_json(line)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    whole = (F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull())
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
 
 
 def parse_shipping_json(lines: DataFrame) -> DataFrame:

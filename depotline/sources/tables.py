@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -104,22 +104,23 @@ class TableStore:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
     def write(self, df: DataFrame, name: str, partition_by: str | None = None,
-              reads_target: bool = False, balance: bool = True) -> DataFrame:
+              reads_target: bool = False, shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Create or replace a whole table and return it read back.
 
         Set ``reads_target`` when ``df`` is computed from the table itself:
         its rows are then staged first, because one plan cannot read and
-        overwrite the same files.  ``balance=False`` keeps the caller's own
-        partitioning of the rows into files.
+        overwrite the same files.  ``shape`` deals rows to tasks, one file per
+        task and partition, in place of the usual balancing; staged rows are
+        dealt again when they are read back, as readers split and join files.
         """
-        shaped = _balanced(df, partition_by) if balance else df
-        source, staging = df, None
+        shape = shape or (lambda rows: _balanced(rows, partition_by))
+        shaped, source, staging = shape(df), df, None
         if reads_target and self.exists(name):
             staging = self._staging(name)
             writer = shaped.write.mode("overwrite")
             (writer.partitionBy(partition_by) if partition_by else writer).parquet(staging)
             source = self.spark.read.schema(df.schema).option("basePath", staging).parquet(staging)
-        out = (source if staging else shaped).write.mode("overwrite")
+        out = (shape(source) if staging else shaped).write.mode("overwrite")
         (out.partitionBy(partition_by) if partition_by else out).parquet(self.path(name))
         if staging:
             self._remove_own(staging)
@@ -231,12 +232,13 @@ class TableStore:
         files = self.spark.createDataFrame(plan, T.StructType([
             T.StructField("_p", T.StringType()), T.StructField("_files", T.IntegerType())]))
         files = files.withColumn("_p", F.col("_p").cast(part_type))
-        # One row per partition folder: a small side whose size is bounded by the partition count.
-        salted = (table.join(F.broadcast(files), table[partition_by].eqNullSafe(files["_p"]), "left")
-                  .withColumn("_salt", F.pmod(F.xxhash64(*table.columns), F.coalesce(F.col("_files"), F.lit(1))))
-                  .repartition(partition_by, "_salt")
-                  .select(*table.columns))
-        return self.write(salted, name, partition_by, reads_target=True, balance=False)
+        salt = F.pmod(F.xxhash64(*table.columns), F.coalesce(F.col("_files"), F.lit(1)))
+
+        def into_files(rows: DataFrame) -> DataFrame:
+            return (rows.join(files, rows[partition_by].eqNullSafe(files["_p"]), "left").withColumn("_salt", salt).repartition(partition_by, "_salt")
+                    .select(*table.columns))
+
+        return self.write(table, name, partition_by, reads_target=True, shape=into_files)
 
     def sync_schema(self, name: str, schema: T.StructType, partition_by: str) -> DataFrame:
         """Align a stored table with ``schema``: new columns NULL on old rows, removed columns dropped."""

@@ -61,3 +61,14 @@ def test_shipping_json_rules(spark):
     assert problems[2] == ["missing_key", "bad_value:units_shipped", "bad_value:shipping_cost",
                            "bad_value:event_timestamp"]
     assert problems[3] == ["not_json"]
+
+
+def test_only_one_complete_object_per_line_is_json(spark):
+    # Made-up lines with text after a complete object.
+    lines = ['{"shipment_id":"A"}', '{"shipment_id":"B"} garbage', '{"shipment_id":"C"} {"shipment_id":"D"}', '{"shipment_id":"E"}}',
+             '{"shipment_id":"F"}, {"shipment_id":"G"}', '{"shipment_id":"H"}] x', '  {"shipment_id":"I"}  ', '["J"]']
+    table = _lines(spark, "shipping_events", "d.json", lines)
+    rows = landing_text.parse_shipping_json(table).orderBy("line_no").collect()
+    assert [r.shipment_id for r in rows] == ["A", None, None, None, None, None, "I", None]
+    assert [r.corrupt for r in rows] == [r.shipment_id is None for r in rows]
+    assert {r.line_no for r in landing_text.malformed_json_lines(table).collect() if r.problems == ["not_json"]} == {2, 3, 4, 5, 6, 8}

@@ -93,3 +93,20 @@ def test_daily_and_weekly_replay_agree(spark, store):
     other = TableStore(spark, run_folder(spark, "weekly"))
     weekly = replay.replay_history(other, part, STOCK, days_per_commit=7)
     assert rows_of_spark(daily) == rows_of_spark(weekly)
+
+
+def test_compaction_bounds_files_when_readers_split_them(spark, store):
+    rows = spark.range(60000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(dt.date(2026, 10, 1)).alias("day"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        store.write(rows.repartition(12), "split", "day", shape=lambda df: df)
+        (_, size), = store.partition_sizes("split").values()
+        target = size // 3
+        store.compact("split", "day", target_bytes=target)
+        (files, _), = store.partition_sizes("split").values()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert files <= -(-size // target) + 1
+    assert store.read("split").select("id", "text").exceptAll(rows.select("id", "text")).count() == 0
+    assert store.read("split").count() == 60000
