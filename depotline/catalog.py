@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from depotline.config import RunConfig, nightly
 from depotline.operators import quality
 from depotline.plans import (approx_reports, bronze, delivery_reports, feed_reports, gold, ingest, raw,
-                             replay, silver, stock_reports, data_tests, incremental)
+                             replay, replenishment, settling, silver, stock_reports, data_tests, incremental)
 from depotline.schemas import SHIPPING, STOCK
 from depotline.session import run_folder
 from depotline.sources import landing_paths, landing_text
@@ -527,3 +527,25 @@ def sku_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     ship, cfg = shipping_silver(spark, folder)
     stock, _ = stock_silver(spark, folder)
     return forecast.demand_forecast(ship, stock, cfg.full_refresh_start, _newest_day(cfg))
+
+
+def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What to order per position to cover demand over the supplier's lead time."""
+    ship, cfg = shipping_silver(spark, folder)
+    stock, _ = stock_silver(spark, folder)
+    lead_times = landed_table(spark, folder, "supplier_lead_times")
+    return replenishment.reorder_plan(stock, ship, lead_times, cfg.full_refresh_start, _newest_day(cfg))
+
+
+def warehouse_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between warehouses that cover critical shortages before anything is bought."""
+    stock, cfg = stock_silver(spark, folder)
+    return replenishment.warehouse_transfer_plan(stock, cfg, _newest_day(cfg))
+
+
+def scorecard_settling(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each carrier's NDD rate still moves in the week after a ship date."""
+    feed = shipping_feed(spark, folder)
+    cfg = run_config(feed)
+    last = _newest_day(cfg) - dt.timedelta(days=7)
+    return settling.scorecard_settling(raw.stamp_batches(feed, SHIPPING), cfg.full_refresh_start, last)

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the main models and reports return, over the landed tables.
 
 Each constant is a complete query over the views ``stock_feed``,
-``shipping_feed`` and ``landing_lines``.  They restate the rules
+``shipping_feed``, ``landing_lines`` and ``supplier_lead_times``.  They restate the rules
 independently of the Spark plans (windows and joins where the plans use
 grouped maxima and single-pass aggregates), so the tests can compare the
 two.  Percentages and ratios are written in integer arithmetic, which
@@ -776,7 +776,51 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+REORDER_PLAN_SQL = f"""
+WITH current AS (
+  SELECT * FROM ({SILVER_STOCK_SQL})
+  WHERE warehouse_id IS NOT NULL AND sku_id IS NOT NULL AND stock_snapshot_date < {AS_OF}
+  QUALIFY row_number() OVER (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date DESC) = 1),
+quotes AS (SELECT {_norm("supplier_id")} AS supplier, {_norm("sku_id")} AS sku, max(lead_days) AS lead_days
+           FROM supplier_lead_times WHERE lead_days >= 0 GROUP BY ALL),
+shipped AS (SELECT warehouse_id, sku_id, ship_date, sum(units_shipped) AS units FROM ({SILVER_SHIPPING_SQL})
+            WHERE ship_date >= {AS_OF} - INTERVAL 90 DAY AND ship_date < {AS_OF} GROUP BY ALL),
+weighted AS (SELECT *, units * power(0.7::DOUBLE, CAST({AS_OF} - ship_date AS INTEGER) - 1)
+               * CASE WHEN ship_date = min(ship_date) OVER (PARTITION BY warehouse_id, sku_id) THEN 1 ELSE 0.3::DOUBLE END AS part
+             FROM shipped),
+demand AS (SELECT warehouse_id, sku_id, sum(part) AS daily FROM weighted GROUP BY ALL),
+plan AS (SELECT c.*, q.lead_days, coalesce(d.daily, 0) AS forecast_daily_units, nullif(reorder_quantity, 0) AS configured_lot,
+           CAST(ceil(round(coalesce(d.daily, 0) * q.lead_days, 2)) AS BIGINT) AS order_quantity
+         FROM current c LEFT JOIN quotes q ON q.supplier = c.supplier_id AND q.sku = c.sku_id
+         LEFT JOIN demand d ON d.warehouse_id = c.warehouse_id AND d.sku_id = c.sku_id)
+SELECT warehouse_id, sku_id, supplier_id, lead_days, forecast_daily_units, order_quantity, configured_lot,
+  order_quantity - configured_lot AS lot_gap,
+  CASE WHEN order_quantity IS NOT NULL THEN greatest(order_quantity - units_available - units_on_order, 0) END AS net_requirement
+FROM plan
+"""
+
+SCORECARD_SETTLING_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS known_on FROM range({AS_OF} - INTERVAL 90 DAY, {AS_OF}, INTERVAL 1 DAY) t(d)),
+state AS (
+  SELECT * FROM days JOIN shipping_feed ON landing_date <= known_on
+  QUALIFY row_number() OVER (PARTITION BY known_on, {_norm("shipment_id")}
+    ORDER BY event_timestamp DESC NULLS LAST, landing_date DESC, {_desc(_SHIP_TIE)}) = 1),
+counts AS (
+  SELECT known_on, ship_date, {_norm("carrier_id")} AS carrier_id, count(*) AS total,
+    count(*) FILTER ({_STATUS} = 'DELIVERED' AND actual_delivery <= promised_delivery) AS met
+  FROM state WHERE {_SERVICE} = 'NDD' AND promised_delivery IS NOT NULL
+    AND ship_date BETWEEN {AS_OF} - INTERVAL 90 DAY AND {AS_OF} - INTERVAL 8 DAY GROUP BY ALL),
+rates AS (SELECT *, {_pct("met", "total")} AS rate FROM counts)
+SELECT r.ship_date, r.carrier_id, CAST(r.known_on - r.ship_date AS INTEGER) AS days_after, r.total AS ndd_total,
+  r.met AS ndd_on_time_count, r.rate AS ndd_success_rate_pct, f.rate AS final_rate_pct, f.rate - r.rate AS still_to_move_pct
+FROM rates r LEFT JOIN rates f ON f.known_on = {AS_OF} - INTERVAL 1 DAY AND f.ship_date = r.ship_date
+  AND f.carrier_id IS NOT DISTINCT FROM r.carrier_id
+WHERE r.known_on - r.ship_date BETWEEN 1 AND 7
+"""
+
 EXPECTED_SQL = {
+    "reorder_plan": REORDER_PLAN_SQL,
+    "scorecard_settling": SCORECARD_SETTLING_SQL,
     "replay_stock_history": RAW_STOCK_SQL,
     "replay_shipping_history": RAW_SHIPPING_SQL,
     "bronze_stock": BRONZE_STOCK_SQL,

@@ -10,8 +10,8 @@ replaces what it recomputes whole:
   stock disappears from gold;
 * shipping: a silver row depends on all raw rows of its shipment, so the
   run recomputes every shipment the batch (or the 3-day lookback) touched;
-  the silver upsert reports the ship dates those shipments left and entered,
-  and the scorecard recomputes those dates (plus the 7-day lookback) from
+  the ship dates those shipments leave and enter are noted before silver
+  changes, and the scorecard recomputes those dates (plus the 7-day lookback) from
   all of silver, so late scans never leave partial counts and groups that
   lost their shipments disappear.
 
@@ -39,6 +39,7 @@ from depotline.sources.tables import TableStore, null_safe_match
 
 BRONZE_STOCK, SILVER_STOCK, GOLD_ALERTS = "brz_warehouse_stock", "slv_warehouse_stock", "gld_low_stock_alerts"
 BRONZE_SHIPPING, SILVER_SHIPPING, GOLD_SCORECARD = "brz_shipping_events", "slv_shipping_events", "gld_ndd_success_rates"
+RESCORE = "ship_dates_to_score"
 
 
 def _in(col: str, values) -> F.Column:
@@ -102,16 +103,32 @@ def refresh_delivery_rows(store: TableStore, rows: DataFrame, day: dt.date, cfg:
         batch.select("shipment_id"))
     shipments = recent.select(norm("shipment_id").alias("_s")).distinct()
     rows = raw_t.join(shipments, norm(raw_t["shipment_id"]).eqNullSafe(shipments["_s"]), "left_semi")
-    moved = store.upsert(SILVER_SHIPPING, silver.silver_shipping(rows, run.now), ["shipment_id"], "ship_date")
+    fresh = store.write(silver.silver_shipping(rows, run.now), "incoming_slv_shipping_events")
+    affected = _note_ship_dates(store, fresh)
+    store.upsert(SILVER_SHIPPING, fresh, ["shipment_id"], "ship_date")
     slv = store.read(SILVER_SHIPPING)
     window = day - dt.timedelta(days=run.scorecard_lookback_days)
     lookback = {r[0] for r in slv.filter(F.col("_ingestion_date") >= F.lit(window))
                 .select("ship_date").distinct().collect()}
-    ship_dates = sorted((set(moved.touched) | lookback) - {None})
-    if not ship_dates:
-        return
-    scored = gold.ndd_success_rates(slv.filter(_in("ship_date", ship_dates)), run, since=ship_dates[0])
-    store.replace_partitions(GOLD_SCORECARD, scored, "ship_date", ship_dates)
+    ship_dates = sorted((affected | lookback) - {None})
+    if ship_dates:
+        scored = gold.ndd_success_rates(slv.filter(_in("ship_date", ship_dates)), run, since=ship_dates[0])
+        store.replace_partitions(GOLD_SCORECARD, scored, "ship_date", ship_dates)
+    store.settle(RESCORE)
+
+
+def _note_ship_dates(store: TableStore, fresh: DataFrame) -> set:
+    """Ship dates that ``fresh`` shipments leave or enter, and those that a stopped run left unscored.
+
+    They are noted before silver changes: afterwards nothing tells which
+    dates the shipments came from.
+    """
+    dates = fresh.select("ship_date")
+    if store.exists(SILVER_SHIPPING):
+        stored, ids = store.read(SILVER_SHIPPING), fresh.select(F.col("shipment_id").alias("_f_shipment_id"))
+        left = stored.join(ids, null_safe_match(stored, ids, ["shipment_id"], "_f_"), "left_semi")
+        dates = dates.unionByName(left.select("ship_date"))
+    return store.note(RESCORE, {r[0] for r in dates.distinct().collect()} - {None})
 
 
 def _order(v):

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -259,6 +260,23 @@ class TableStore:
             return None
         return self.spark.read.schema("done date").parquet(path).agg(F.max("done")).first()[0]
 
+    def note(self, name: str, dates: set[dt.date]) -> set[dt.date]:
+        """Remember dates that still need work; return all that were noted since the last :meth:`settle`."""
+        self._append_note(name, [(d, False) for d in sorted(dates)])
+        notes = self.spark.read.schema("at long, day date, settled boolean").parquet(f"{self.root}/_progress/{name}")
+        settled = notes.filter("settled").agg(F.max("at")).first()[0] or 0
+        return {r[0] for r in notes.filter(~F.col("settled") & (F.col("at") > settled)).select("day").distinct().collect()}
+
+    def settle(self, name: str) -> None:
+        """Mark the work on all noted dates as done."""
+        self._append_note(name, [(None, True)])
+
+    def _append_note(self, name: str, rows: list) -> None:
+        # One writer per table is assumed, so its clock orders the notes; they are never rewritten.
+        at = time.time_ns()
+        df = self.spark.createDataFrame([(at, *row) for row in rows], "at long, day date, settled boolean")
+        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress/{name}")
+
 
 def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     """Group rows of one partition value into few tasks before a write.

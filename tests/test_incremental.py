@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from depotline import catalog
@@ -36,3 +39,30 @@ def test_delivery_refresh_resumes_and_equals_full(spark, store):
     run = cfg.for_day(last)
     full = gold.ndd_success_rates(silver.silver_shipping(raw.stamp_batches(feed, SHIPPING), None), run)
     assert_same(rows_of_spark(got), rows_of_spark(full, got.columns), "scorecard")
+
+
+def test_refresh_stopped_before_the_scorecard_removes_the_old_group(spark, store, monkeypatch):
+    # Made-up scans: a shipment's ship date is corrected from 1 to 18 September by a later scan.
+    def scan(ship_date, at, landed):
+        values = {"shipment_id": "S1", "order_id": "O1", "warehouse_id": "WH-1", "carrier_id": "CAR-01", "region": "N",
+                  "service_level": "NDD", "shipment_status": "SHIPPED", "units_shipped": 1, "ship_date": ship_date,
+                  "promised_delivery": dt.date(2026, 9, 20), "event_timestamp": at, "landing_date": landed}
+        return tuple(values.get(name) for name in schema.fieldNames())
+
+    schema = catalog.shipping_feed(spark, data_dir("sf0.001")).schema
+    first, second = dt.date(2026, 9, 2), dt.date(2026, 9, 19)
+    feed = spark.createDataFrame([scan(dt.date(2026, 9, 1), dt.datetime(2026, 9, 1, 8), first),
+                                  scan(dt.date(2026, 9, 18), dt.datetime(2026, 9, 18, 8), second)], schema)
+    cfg = catalog.run_config(feed)
+    incremental.refresh_delivery(store, feed, [first], cfg)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped before the scorecard")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(gold, "ndd_success_rates", stopped)
+        with pytest.raises(RuntimeError):
+            incremental.refresh_delivery(store, feed, [second], cfg)
+    incremental.refresh_delivery(store, feed, [second], cfg)
+    scored = store.read(incremental.GOLD_SCORECARD).select("ship_date").collect()
+    assert [r.ship_date for r in scored] == [dt.date(2026, 9, 18)]
