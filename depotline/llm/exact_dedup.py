@@ -39,15 +39,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select(F.col(id_col).alias("id"), F.lit(0).alias("branch"), F.length(text).alias("size"), text.alias("rest")))
     end, width, step, ended = first_digit, first_digit, 0, []
     while True:
-        digits = active.withColumn("digit", normalised(F.substring("rest", 1, width)))
+        # A text is cut before the shuffle, so that no character travels both in the digit and in the rest.
+        digits = active.select("id", "branch", "size", normalised(F.substring("rest", 1, width)).alias("digit"),
+                               F.substring("rest", width + 1, 2**31 - 1).alias("rest"))
         groups = work.save(
             digits.groupBy("branch", "size", "digit")
             .agg(F.count(F.lit(1)).alias("group_size"), F.min("id").alias("first_id"), F.max("id").alias("keep_id"))
             .where("group_size > 1"), f"groups-{step}")
         members = work.save(
             digits.join(groups, ["branch", "size", "digit"])
-            .select("id", "keep_id", "group_size", F.col("first_id").alias("branch"), "size",
-                    F.substring("rest", width + 1, 2**31 - 1).alias("rest")), f"members-{step}")
+            .select("id", "keep_id", "group_size", F.col("first_id").alias("branch"), "size", "rest"), f"members-{step}")
         work.discard(f"groups-{step}")
         ended.append(members.where(F.col("size") <= end).select("id", "keep_id", "group_size"))
         active = members.where(F.col("size") > end).select("id", "branch", "size", "rest")
