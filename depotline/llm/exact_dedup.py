@@ -11,12 +11,29 @@ from depotline.llm.workspace import Workspace
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Bits of the filter that keeps unique texts out of the shuffle: 8 MB for every executor, whatever the corpus size.
+FILTER_BITS = 2**26
+
 
 def normalised(text: Column) -> Column:
     """A text with A-Z in lower case; other letters keep their case."""
     return F.translate(text, UPPER, LOWER)
 
 
+def possible_members(digits: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``digits`` without most of the rows that belong to none of ``groups``.
+
+    Every group sets one bit; rows whose bit is unset have no group.  Rows of
+    different keys may share a bit, so the exact join must follow.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+    bucket, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot).cast("int")
+    bits = groups.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(position, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (digits.withColumn("bucket", bucket).join(F.broadcast(bits), "bucket")
+            .where(F.getbit(byte, position % 8) == 1).select(*digits.columns))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      first_digit: int = 32, growth: int = 16) -> DataFrame:
     """Groups of documents whose whole texts are equal but for the case of A-Z.
@@ -37,17 +54,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = F.coalesce(F.col(text_col), F.lit(""))
     active = (docs.where(F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.lit(0).alias("branch"), F.length(text).alias("size"), text.alias("rest")))
+    keys = ["branch", "size", "digit"]
     end, width, step, ended = first_digit, first_digit, 0, []
     while True:
         # A text is cut before the shuffle, so that no character travels both in the digit and in the rest.
         digits = active.select("id", "branch", "size", normalised(F.substring("rest", 1, width)).alias("digit"),
                                F.substring("rest", width + 1, 2**31 - 1).alias("rest"))
         groups = work.save(
-            digits.groupBy("branch", "size", "digit")
+            digits.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("group_size"), F.min("id").alias("first_id"), F.max("id").alias("keep_id"))
             .where("group_size > 1"), f"groups-{step}")
         members = work.save(
-            digits.join(groups, ["branch", "size", "digit"])
+            possible_members(digits, groups, keys).join(groups, keys)
             .select("id", "keep_id", "group_size", F.col("first_id").alias("branch"), "size", "rest"), f"members-{step}")
         work.discard(f"groups-{step}")
         ended.append(members.where(F.col("size") <= end).select("id", "keep_id", "group_size"))
