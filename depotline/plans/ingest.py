@@ -113,14 +113,3 @@ def ingest_daily_feeds(spark: SparkSession, store: TableStore, lines: DataFrame,
     rows = [(r.feed, r.process_date, r.rows_read, r.duplicates_removed, r.rows_ingested, r.null_rate_issues,
              r.rejected_files, r.status, overall) for r in reports]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
-def main(spark: SparkSession, landing_folder: str, tables_root: str, process_date: dt.date) -> int:
-    """Nightly ingestion entry point: exit status 0 only when both feeds load."""
-    from depotline.config import nightly
-    from depotline.sources.feeds import landed_table
-
-    report = ingest_daily_feeds(spark, TableStore(spark, tables_root),
-                                landed_table(spark, landing_folder, "landing_lines"), nightly(process_date))
-    ok = report.filter(F.col("overall_status") == "SUCCESS").count() == report.count()
-    return 0 if ok else 1
