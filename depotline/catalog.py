@@ -517,7 +517,8 @@ def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from depotline.plans import risk_model
 
     slv, cfg = shipping_silver(spark, folder)
-    return risk_model.late_delivery_risk(slv, _newest_day(cfg))
+    rows = store(spark).write(risk_model.risk_rows(slv, cfg.as_of), "delivery_risk_rows")
+    return risk_model.late_delivery_risk(rows, _newest_day(cfg))
 
 
 def sku_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -526,7 +527,8 @@ def sku_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     ship, cfg = shipping_silver(spark, folder)
     stock, _ = stock_silver(spark, folder)
-    return forecast.demand_forecast(ship, stock, cfg.full_refresh_start, _newest_day(cfg))
+    daily = store(spark).write(forecast.daily_demand(ship), "daily_demand")
+    return forecast.demand_forecast(daily, stock, _newest_day(cfg))
 
 
 def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:

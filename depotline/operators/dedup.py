@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,8 +44,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[
 def rank_within(df: DataFrame, partition: Sequence[Column | str], order: Sequence[Column | str],
                 name: str = "_row_num") -> DataFrame:
     """Add a 1-based ``row_number`` per partition, each ordering column descending with NULL last."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*[_as_col(p) for p in partition]).orderBy(
-        *[_as_col(o).desc_nulls_last() for o in order])
+    w = Window.partitionBy(*[_as_col(p) for p in partition]).orderBy(*_descending(order))
     return df.withColumn(name, F.row_number().over(w))
+
+
+def rank_in_slices(df: DataFrame, time: str, order: Sequence[Column | str], name: str = "_row_num") -> DataFrame:
+    """Rank all rows of ``df`` as one group of any size, ``order`` being headed by the column ``time``.
+
+    Rows are ranked within each hour of ``time``, and the rows of later hours
+    are added.  Only the counts per hour meet in one task.
+    """
+    sliced = df.withColumn("_hour", F.date_trunc("hour", time))
+    later = Window.orderBy(F.col("_hour").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = sliced.groupBy("_hour").agg(F.count(F.lit(1)).alias("_rows")).select(
+        F.col("_hour").alias("_slice"), F.coalesce(F.sum("_rows").over(later), F.lit(0)).alias("_later"))
+    ranked = rank_within(sliced, ["_hour"], order, name)
+    return (ranked.join(hours, ranked["_hour"].eqNullSafe(hours["_slice"]))
+            .withColumn(name, F.col(name) + F.col("_later")).select(*df.columns, name))
+
+
+def _descending(order: Sequence[Column | str]) -> list[Column]:
+    return [_as_col(o).desc_nulls_last() for o in order]

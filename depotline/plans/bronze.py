@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.operators.dedup import rank_within
+from depotline.operators.dedup import rank_in_slices, rank_within
 from depotline.schemas import SHIPPING, STOCK
 
 
@@ -17,12 +17,12 @@ def bronze_stock(raw: DataFrame) -> DataFrame:
 
 
 def bronze_shipping(raw: DataFrame) -> DataFrame:
-    """``_row_num`` of each order row within its exact shipment: newest scan first."""
-    cols = SHIPPING.raw_schema.fieldNames()
-    order = ["event_timestamp", "_ingested_at", *SHIPPING.tie_break(("event_timestamp",))]
-    return rank_within(raw.select(*cols), ["shipment_id"], order).withColumn("_row_num", F.col("_row_num").cast("int"))
-
+    """``_row_num`` of each order row within its exact shipment: newest scan first.
 
-def current_versions(bronze: DataFrame) -> DataFrame:
-    """Rows ranked first."""
-    return bronze.filter(F.col("_row_num") == 1)
+    Rows without a shipment form one group, which can be large and is ranked by several tasks.
+    """
+    rows = raw.select(*SHIPPING.raw_schema.fieldNames())
+    order = ["event_timestamp", "_ingested_at", *SHIPPING.tie_break(("event_timestamp",))]
+    known = rank_within(rows.filter(F.col("shipment_id").isNotNull()), ["shipment_id"], order)
+    unknown = rank_in_slices(rows.filter(F.col("shipment_id").isNull()), "event_timestamp", order)
+    return known.unionByName(unknown).withColumn("_row_num", F.col("_row_num").cast("int"))

@@ -2,10 +2,12 @@
 
 A logistic regression (Spark MLlib, trained on the cluster) over one-hot
 carrier, warehouse, region, service level and ship weekday, fitted on
-delivered shipments with a promise.  Delivered shipments that shipped in
+delivered shipments whose promised day has passed: before that day only
+punctual ones can have been delivered.  Those that shipped in
 the last ``holdout_days`` days are held out to measure the model's AUC,
 reported next to every score so a reader can judge it; the AUC is
 integrated from score bins, so its cost does not grow on the driver.
+Open shipments past their promised day are late already and need no model.
 """
 
 from __future__ import annotations
@@ -22,34 +24,27 @@ from pyspark.sql import functions as F
 FEATURES = ["carrier_id", "warehouse_id", "region", "service_level_normalized", "ship_weekday"]
 
 
-def _features(df: DataFrame) -> DataFrame:
-    out = df.withColumn("ship_weekday", F.date_format("ship_date", "E"))
-    for c in FEATURES:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("(none)")))
-    return out
+def risk_rows(silver: DataFrame, as_of: dt.date) -> DataFrame:
+    """Delivered and open shipments with a ship date and a promise: their features and what is known of them.
 
-
-def training_rows(silver: DataFrame) -> DataFrame:
-    """Delivered shipments with a ship date and a promise; label 1 when the promise was missed."""
-    rows = silver.filter(F.col("is_delivered") & F.col("promised_delivery").isNotNull()
-                         & F.col("ship_date").isNotNull())
-    return _features(rows).withColumn("label", (~F.col("delivery_met_promise")).cast("double"))
-
-
-def open_rows(silver: DataFrame) -> DataFrame:
-    """Shipments still open (neither delivered nor failed) with a ship date and a promise."""
-    status = F.col("shipment_status_normalized")
-    rows = silver.filter(~status.isin("DELIVERED", "EXCEPTION") & F.col("promised_delivery").isNotNull()
-                         & F.col("ship_date").isNotNull())
-    return _features(rows)
+    ``due`` tells whether the promised day is before ``as_of``; ``label`` is
+    1 when a delivered shipment missed its promise and NULL while it is open.
+    """
+    open_ = ~F.col("shipment_status_normalized").isin("DELIVERED", "EXCEPTION")
+    rows = silver.filter((F.col("is_delivered") | open_) & F.col("promised_delivery").isNotNull() & F.col("ship_date").isNotNull())
+    named = [F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in FEATURES if c != "ship_weekday"]
+    return rows.select(
+        "shipment_id", *named, F.date_format("ship_date", "E").alias("ship_weekday"), "ship_date", "promised_delivery",
+        "shipment_status_normalized", (F.col("promised_delivery") < F.lit(as_of)).alias("due"),
+        F.when(F.col("is_delivered"), (~F.col("delivery_met_promise")).cast("double")).alias("label"))
 
 
 def pipeline(reg: float = 0.01) -> Pipeline:
-    index = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES]
+    index = StringIndexer(inputCols=FEATURES, outputCols=[f"{c}_ix" for c in FEATURES], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES], outputCols=[f"{c}_oh" for c in FEATURES],
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURES], outputCol="features")
-    return Pipeline(stages=[*index, onehot, assemble, LogisticRegression(regParam=reg, maxIter=50)])
+    return Pipeline(stages=[index, onehot, assemble, LogisticRegression(regParam=reg, maxIter=50)])
 
 
 def binned_auc(scored: DataFrame, score: F.Column, bins: int = 1000) -> float | None:
@@ -72,20 +67,25 @@ def binned_auc(scored: DataFrame, score: F.Column, bins: int = 1000) -> float |
     return area / (pos * neg)
 
 
-def late_delivery_risk(silver: DataFrame, last_day: dt.date, holdout_days: int = 14) -> DataFrame:
-    """Open shipments with their probability of a late delivery, the held-out AUC and the base rate."""
-    rows = training_rows(silver)
+def late_delivery_risk(rows: DataFrame, last_day: dt.date, holdout_days: int = 14) -> DataFrame:
+    """Open shipments with their probability of a late delivery, the held-out AUC and the base rate.
+
+    Overdue shipments have a risk of 1 and the band ``OVERDUE``.  ``rows``
+    (see :func:`risk_rows`) are read several times, so pass a written table.
+    """
+    known = rows.filter(F.col("due") & F.col("label").isNotNull())
     cut = last_day - dt.timedelta(days=holdout_days)
-    train, held = rows.filter(F.col("ship_date") <= F.lit(cut)), rows.filter(F.col("ship_date") > F.lit(cut))
+    train, held = known.filter(F.col("ship_date") <= F.lit(cut)), known.filter(F.col("ship_date") > F.lit(cut))
     model = pipeline().fit(train)
-    risk = vector_to_array("probability")[1]
-    auc = binned_auc(model.transform(held), risk)
+    probability = vector_to_array("probability")[1]
+    auc = binned_auc(model.transform(held), probability)
     base = train.agg(F.avg("label")).first()[0]
-    scored = model.transform(open_rows(silver))
+    risk = F.col("late_risk")
+    scored = model.transform(rows.filter(F.col("label").isNull())).withColumn(
+        "late_risk", F.when(F.col("due"), F.lit(1.0)).otherwise(probability))
     return scored.select(
         "shipment_id", "carrier_id", "warehouse_id", "region", "service_level_normalized", "ship_weekday",
-        "ship_date", "promised_delivery", "shipment_status_normalized",
-        risk.alias("late_risk"),
-        F.when(risk >= F.lit(2 * base), "HIGH").when(risk >= F.lit(base), "ELEVATED").otherwise("NORMAL")
-        .alias("risk_band"),
+        "ship_date", "promised_delivery", "shipment_status_normalized", "late_risk",
+        F.when(F.col("due"), "OVERDUE").when(risk >= F.lit(2 * base), "HIGH").when(risk >= F.lit(base), "ELEVATED")
+        .otherwise("NORMAL").alias("risk_band"),
         F.lit(auc).cast("double").alias("holdout_auc"), F.lit(base).alias("base_late_rate"))
