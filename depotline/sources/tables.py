@@ -6,18 +6,21 @@ written to a staging folder -- and then swapped in with Spark's dynamic
 partition overwrite, so a job never reads and overwrites the same files in
 one plan, and an executor lost mid-write leaves the table as it was.  A
 partition whose last rows moved away is overwritten with an empty file.
+A swap deletes old files before the new ones are in place, so its plan is
+noted beside the staged rows: if the job is stopped there, the next job that
+writes the table completes the swap first, and no row is lost.
 Only touched partitions are rewritten: a daily upsert costs the size of
 the partitions it changes, not the size of the table.
 
-One writer per table is assumed; a swap spanning several partitions is not
-atomic across them, but every upsert here is idempotent, so rerunning an
-interrupted step repairs it.
+One writer per table is assumed, and readers may see a swap in progress.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
+import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -101,9 +104,58 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    # -- swaps -------------------------------------------------------------------------------
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
+    def _put(self, path: str, text: str) -> None:
+        """Write a small file that is seen whole or not at all."""
+        part, fs = self._fs_path(f"{path}.part")
+        out = fs.create(part, True)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+        fs.rename(part, self._fs_path(path)[0])
+
+    def _swap(self, name: str, staging: str, schema: T.StructType, partition_by: str | None, emptied: Sequence[str] = (),
+              whole: bool = False, shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Bring completely staged rows into a table; from here on a stopped job can be completed by the next."""
+        plan = {"schema": schema.jsonValue(), "partition_by": partition_by, "emptied": list(emptied), "whole": whole}
+        self._put(f"{staging}.json", json.dumps(plan))
+        self._publish(name, staging, schema, partition_by, emptied, whole, shape)
+        self._remove_own(f"{staging}.json")
+        self._remove_own(staging)
+
+    def _publish(self, name: str, staging: str, schema: T.StructType, partition_by: str | None, emptied: Sequence[str],
+                 whole: bool, shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Overwrite the table, or the partitions that are staged or ``emptied``; repeating it changes nothing."""
+        if whole or self._list_dirs(staging):
+            source = self.spark.read.schema(schema).option("basePath", staging).parquet(staging)
+            out = (shape(source) if shape else _balanced(source, partition_by)).write.mode("overwrite")
+            out = out.option("partitionOverwriteMode", "static" if whole else "dynamic")
+            (out.partitionBy(partition_by) if partition_by else out).parquet(self.path(name))
+        self._empty_partitions(name, schema, partition_by, emptied)
+
+    def _empty_partitions(self, name: str, schema: T.StructType, partition_by: str | None, folders: Sequence[str]) -> None:
+        data_schema = T.StructType([f for f in schema.fields if f.name != partition_by])
+        for folder in folders:
+            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
+    def complete_swap(self, name: str) -> bool:
+        """Complete a swap that an earlier job was stopped in; return whether there was one.
+
+        Every change of a table starts with this.  The earlier job's staged
+        rows are marked as used and left in place.
+        """
+        folder, fs = self._fs_path(f"{self.root}/_staging")
+        files = {s.getPath().getName() for s in fs.listStatus(folder) if s.isFile()} if fs.exists(folder) else set()
+        pending = [f[:-5] for f in files if re.fullmatch(re.escape(name) + r"-[0-9a-f]{12}\.json", f) and f"{f[:-5]}.done" not in files]
+        for swap in pending:
+            staging = f"{self.root}/_staging/{swap}"
+            plan = json.loads(self.spark.read.text(f"{staging}.json").first()[0])
+            self._publish(name, staging, T.StructType.fromJson(plan["schema"]), plan["partition_by"], plan["emptied"], plan["whole"])
+            self._put(f"{staging}.done", "")
+        return bool(pending)
+
     def write(self, df: DataFrame, name: str, partition_by: str | None = None,
               reads_target: bool = False, shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Create or replace a whole table and return it read back.
@@ -114,17 +166,14 @@ class TableStore:
         task and partition, in place of the usual balancing; staged rows are
         dealt again when they are read back, as readers split and join files.
         """
+        self.complete_swap(name)
         shape = shape or (lambda rows: _balanced(rows, partition_by))
-        shaped, source, staging = shape(df), df, None
-        if reads_target and self.exists(name):
-            staging = self._staging(name)
-            writer = shaped.write.mode("overwrite")
-            (writer.partitionBy(partition_by) if partition_by else writer).parquet(staging)
-            source = self.spark.read.schema(df.schema).option("basePath", staging).parquet(staging)
-        out = (shape(source) if staging else shaped).write.mode("overwrite")
-        (out.partitionBy(partition_by) if partition_by else out).parquet(self.path(name))
-        if staging:
-            self._remove_own(staging)
+        staged = reads_target and self.exists(name)
+        target = self._staging(name) if staged else self.path(name)
+        out = shape(df).write.mode("overwrite")
+        (out.partitionBy(partition_by) if partition_by else out).parquet(target)
+        if staged:
+            self._swap(name, target, df.schema, partition_by, whole=True, shape=shape)
         return self.read(name, df.schema).select(*df.columns)
 
     def _swap_partitions(self, name: str, new_rows: DataFrame, partition_by: str,
@@ -135,27 +184,21 @@ class TableStore:
         written straight into the table with dynamic partition overwrite.
         """
         path = self.path(name)
-        staging = self._staging(name) if reads_target else None
-        if staging:
-            _balanced(new_rows, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+        rows = _balanced(new_rows, partition_by).write.mode("overwrite").partitionBy(partition_by)
+        if reads_target:
+            staging = self._staging(name)
+            rows.parquet(staging)
             present = set(self._list_dirs(staging))
-            source = self.spark.read.schema(new_rows.schema).option("basePath", staging).parquet(staging)
         else:
-            present, source = None, _balanced(new_rows, partition_by)
-        if present is None or present:
-            (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition_by).parquet(path))
-        if present is None:
+            rows.option("partitionOverwriteMode", "dynamic").parquet(path)
             # Partition values present in the new rows: a small distinct aggregate over them.
-            present = {f"{partition_by}={NULL_PARTITION if v is None else _partition_text(v)}"
-                       for v in [r[0] for r in new_rows.select(partition_by).distinct().collect()]}
-        data_schema = T.StructType([f for f in new_rows.schema.fields if f.name != partition_by])
-        for value in touched:
-            folder = f"{partition_by}={NULL_PARTITION if value is None else _partition_text(value)}"
-            if folder not in present and self._exists(f"{path}/{folder}"):
-                self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
-        if staging:
-            self._remove_own(staging)
+            present = {_partition_folder(partition_by, r[0]) for r in new_rows.select(partition_by).distinct().collect()}
+        folders = [_partition_folder(partition_by, value) for value in touched]
+        emptied = [f for f in folders if f not in present and self._exists(f"{path}/{f}")]
+        if reads_target:
+            self._swap(name, staging, new_rows.schema, partition_by, emptied)
+        else:
+            self._empty_partitions(name, new_rows.schema, partition_by, emptied)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: list,
                            reads_target: bool = False) -> None:
@@ -165,6 +208,7 @@ class TableStore:
         no longer qualify disappear.  Set ``reads_target`` when ``rows`` is
         computed from this table.
         """
+        self.complete_swap(name)
         part = F.col(partition_by)
         keep = _in_values(part, values)
         rows = rows.filter(keep)
@@ -184,6 +228,7 @@ class TableStore:
         are rewritten.  When the stored table's columns differ from the
         incoming ones it is first aligned to them (``sync_schema``).
         """
+        self.complete_swap(name)
         if not self.exists(name):
             table = self.write(incoming, name, partition_by)
             stats = table.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.struct(F.col(partition_by).alias("v")))
@@ -226,6 +271,7 @@ class TableStore:
 
     def compact(self, name: str, partition_by: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         """Rewrite every partition into ``ceil(bytes / target_bytes)`` files without changing rows."""
+        self.complete_swap(name)
         sizes = self.partition_sizes(name)
         plan = [(_partition_value(d), max(1, math.ceil(b / target_bytes))) for d, (_, b) in sizes.items()]
         table = self.read(name)
@@ -243,6 +289,7 @@ class TableStore:
 
     def sync_schema(self, name: str, schema: T.StructType, partition_by: str) -> DataFrame:
         """Align a stored table with ``schema``: new columns NULL on old rows, removed columns dropped."""
+        self.complete_swap(name)
         table = self.read(name)
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in table.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -288,6 +335,10 @@ def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
 
 
+def _partition_folder(partition_by: str, value) -> str:
+    return f"{partition_by}={NULL_PARTITION if value is None else _partition_text(value)}"
+
+
 def _partition_text(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 

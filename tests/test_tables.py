@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from depotline import catalog
@@ -110,3 +111,49 @@ def test_compaction_bounds_files_when_readers_split_them(spark, store):
     assert files <= -(-size // target) + 1
     assert store.read("split").select("id", "text").exceptAll(rows.select("id", "text")).count() == 0
     assert store.read("split").count() == 60000
+
+
+def _stop_in_next_swap(store):
+    """Make the next swap of ``store`` lose the table's old rows and stop there, as a killed job may."""
+    def stopped(name, staging, schema, partition_by, *rest):
+        store._empty_partitions(name, schema, partition_by, store._list_dirs(store.path(name)))
+        raise KeyboardInterrupt("stopped while swapping")
+
+    store._publish = stopped
+
+
+def test_stopped_upsert_loses_no_rows(spark, store):
+    from depotline.sources.tables import TableStore
+
+    store.upsert("t", spark.createDataFrame([("a", 1, 1, D1), ("b", 1, 1, D1), ("c", 1, 1, D2)], SCHEMA), ["k"], "d")
+    batch = spark.createDataFrame([("a", 2, 2, D1), ("c", 2, 2, D3)], SCHEMA)
+    expected = [("a", 2, 2, D1), ("b", 1, 1, D1), ("c", 2, 2, D3)]
+    _stop_in_next_swap(store)
+    with pytest.raises(KeyboardInterrupt):
+        store.upsert("t", batch, ["k"], "d")
+    assert _rows(store, "t") == []
+    resumed = TableStore(spark, store.root)
+    result = resumed.upsert("t", batch, ["k"], "d", ["ts"])
+    assert _rows(resumed, "t") == expected and result.updated == 2
+    assert not resumed.complete_swap("t")
+
+
+@pytest.mark.parametrize("change", ["compact", "sync_schema"])
+def test_stopped_rewrite_loses_no_table(spark, store, change):
+    from depotline.sources.tables import TableStore
+
+    rows = [("a", 1, 1, D1), ("b", 1, 1, None)]
+    store.upsert("t", spark.createDataFrame(rows, SCHEMA), ["k"], "d")
+
+    def apply(tables):
+        if change == "compact":
+            tables.compact("t", "d")
+        else:
+            tables.sync_schema("t", spark.createDataFrame([], f"{SCHEMA}, note string").schema, "d")
+
+    _stop_in_next_swap(store)
+    with pytest.raises(KeyboardInterrupt):
+        apply(store)
+    resumed = TableStore(spark, store.root)
+    apply(resumed)
+    assert _rows(resumed, "t") == sorted(rows, key=repr)
