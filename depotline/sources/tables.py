@@ -239,7 +239,8 @@ class TableStore:
             self.sync_schema(name, incoming.schema, partition_by)
         target = self.read(name)
         incoming = incoming.select(*target.columns)
-        stored = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
+        candidates = target.filter(_within_dates(incoming, keys))
+        stored = candidates.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
                                F.col(partition_by).alias("_t_part"),
                                F.struct(*[F.col(v) for v in version]).alias("_t_version") if version
                                else F.lit(None).alias("_t_version"),
@@ -250,7 +251,11 @@ class TableStore:
             wins = ~hit | (F.struct(*[F.col(v) for v in version]) >= F.col("_t_version"))
         else:
             wins = F.lit(True)
-        joined = joined.withColumn("_wins", wins).withColumn("_hit", hit)
+        # The stored table is searched once; counts and winners come from the written matches.
+        matches = self._staging(f"{name}-matches")
+        joined.select(*target.columns, "_t_part", wins.alias("_wins"), hit.alias("_hit")).write.parquet(matches)
+        joined = self.spark.read.schema(incoming.withColumns({
+            "_t_part": F.col(partition_by), "_wins": F.lit(True), "_hit": F.lit(True)}).schema).parquet(matches)
         w, h = F.col("_wins"), F.col("_hit")
         summary = joined.agg(
             F.count_if(w & ~h).alias("inserted"),
@@ -267,6 +272,7 @@ class TableStore:
             pruned = target.filter(_in_values(F.col(partition_by), touched))
             kept = pruned.join(winner_keys, null_safe_match(pruned, winner_keys, keys, "_w_"), "left_anti")
             self._swap_partitions(name, kept.unionByName(winners), partition_by, touched)
+        self._remove_own(matches)
         return UpsertResult(summary["inserted"], summary["updated"], summary["ignored"], len(touched), touched)
 
     def compact(self, name: str, partition_by: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -325,6 +331,23 @@ class TableStore:
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress/{name}")
 
 
+def _within_dates(incoming: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter that every stored row with a key of ``incoming`` passes, from the range of each date in the key.
+
+    It reaches the scan of the stored table, which then skips files and row groups of other dates.
+    """
+    dates = [k for k in keys if isinstance(incoming.schema[k].dataType, T.DateType)]
+    if not dates:
+        return F.lit(True)
+    ranges = incoming.agg(*[F.struct(F.min(d).alias("first"), F.max(d).alias("last"), (F.count_if(F.col(d).isNull()) > 0).alias("nulls"))
+                            .alias(d) for d in dates]).first()
+    conditions = []
+    for d in dates:
+        known = F.col(d).between(F.lit(ranges[d]["first"]), F.lit(ranges[d]["last"]))
+        conditions.append(known | F.col(d).isNull() if ranges[d]["nulls"] else known)
+    return reduce(lambda a, b: a & b, conditions)
+
+
 def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     """Group rows of one partition value into few tasks before a write.
 
