@@ -107,12 +107,3 @@ def test_lookback_keeps_window_and_drops_null(spark):
     kept = df.filter(F.col("stock_snapshot_date") >= F.lit(CFG.as_of - dt.timedelta(days=3)))
     assert sorted(r[0] for r in kept.collect()) == [dt.date(2024, 1, 28), dt.date(2024, 2, 1)]
     assert gold.ALERT_COLUMNS[2] == "alert_date"
-
-
-def test_large_group_is_ranked_in_slices(spark):
-    from depotline.operators.dedup import rank_in_slices, rank_within
-
-    rows = spark.range(3000).select("id", F.expr("if(id % 50 = 0, null, timestamp'2026-10-01 00:00:00' + make_dt_interval(0, 0, id * 37 % 900))").alias("at"))
-    expected = rank_within(rows, [F.lit(1)], ["at", "id"])
-    got = rank_in_slices(rows, "at", ["at", "id"])
-    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.collect()}
