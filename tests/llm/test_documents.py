@@ -90,6 +90,21 @@ def test_licences(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_licences_wrapped_embedded_and_prefixed(spark):
+    # Made up for the test around standard notices.
+    cases = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+        "files (the \"Software\"), to deal\nin the Software without restriction, including": [(1, "MIT-permission")],
+        prose(5) + "\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\n": [(2, "BSD-3-Clause")],
+        "Copyright 2024 Example Ltd. All rights reserved.": [(1, "all-rights-reserved")],
+        prose(6, 900) + "\n\nThe photos on this page are licensed under CC BY 4.0 unless noted otherwise. " + prose(7, 900)
+        + "\nAll rights\nreserved. Released under the MIT License.": [(3, "CC-BY-4.0"), (4, "all-rights-reserved"), (5, "MIT")],
+        "All rights are reserved by law, and a license can be found in the usual place.": [],
+    }
+    found = scan_licenses(documents(spark, list(cases))).orderBy("doc_id").collect()
+    assert [[(m.line, m.license) for m in r.matches] for r in found] == list(cases.values())
+
+
 def test_language_of_held_out_texts(spark, empty):
     folder = os.environ["TEST_DATA_DIR"]
     docs = spark.read.parquet(f"{folder}/sf0.01/documents.parquet")
