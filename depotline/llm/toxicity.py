@@ -10,6 +10,7 @@ one that is used.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -29,8 +30,9 @@ LARGEST_LEXICON = 100
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 #: Terms shorter than this match only as they are spelled.
 LEAST_TO_MISSPELL = 5
-#: How surprising a term's counts must be if it had no meaning (natural log of the odds against), given many candidate words.
-LEAST_EVIDENCE = 16.0
+#: Limits to choose from for how surprising a term's counts must be if it had no meaning (natural log of the odds against).
+EVIDENCE_LIMITS = (16.0, 14.0, 12.0, 10.0, 8.0, 7.0, 6.0, 5.0)
+FOLDS = 4
 MISSPELLED, QUOTED = 0.7, 0.25
 #: Share of clean texts in which near spellings of a stem may occur; beyond it, the stem matches only as it is spelled.
 ORDINARY = 0.002
@@ -195,8 +197,8 @@ def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Colum
     return part[0] + part[1]
 
 
-def learn_lexicon(sample: DataFrame) -> tuple[list[str], list[int]]:
-    """Word stems that mark toxic texts, and how many uses of each mean nothing.
+def learn_lexicon(sample: DataFrame, least_evidence: float) -> dict[str, tuple[int, float]]:
+    """Word stems that mark toxic texts, with how many uses of each mean nothing and the evidence for it.
 
     A stem occurs in at least 1% of toxic texts, more often than chance
     explains, and beside many different words: the words of one text that was
@@ -207,7 +209,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[list[str], list[int]]:
     total = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = total.get(1, 0), total.get(0, 0)
     if not n_toxic or not n_clean:
-        return [], []
+        return {}
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     pairs = F.transform("words", lambda w, k: F.struct(w.alias("word"), F.get("words", k + 1).alias("next")))
     seen = (sample.select("id", "toxic", words.alias("words")).select("id", "toxic", F.inline(pairs))
@@ -226,13 +228,38 @@ def learn_lexicon(sample: DataFrame) -> tuple[list[str], list[int]]:
                           _evidence(F.col(f"toxic_{u}"), F.col(f"clean_{u}"), n_toxic, n_clean)).otherwise(0.0) for u in (1, 2)]
     marked = (counts.select("stem", "toxic_1", "neighbours", once.alias("once"), twice.alias("twice"))
               .where((F.col("toxic_1") >= 0.01 * n_toxic) & (F.col("neighbours") >= F.col("toxic_1") * 0.4)
-                     & (F.greatest("once", "twice") >= LEAST_EVIDENCE)))
-    ordered = marked.orderBy(F.desc(F.greatest("once", "twice")), F.desc(F.length("stem")), "stem").limit(20 * LARGEST_LEXICON).collect()
-    taken: dict[str, int] = {}
-    for r in ordered:
-        if len(taken) < LARGEST_LEXICON and not any(r.stem.startswith(t) or t.startswith(r.stem) for t in taken):
-            taken[r.stem] = int(r.twice > r.once)
-    return list(taken), list(taken.values())
+                     & (F.greatest("once", "twice") >= least_evidence)))
+    taken: dict[str, tuple[int, float]] = {}
+    beginnings: set[str] = set()
+    for r in marked.orderBy(F.desc(F.greatest("once", "twice")), F.desc(F.length("stem")), "stem").collect():
+        parts = [r.stem[:k] for k in range(SHORTEST_STEM, len(r.stem) + 1)]
+        if len(taken) < LARGEST_LEXICON and r.stem not in beginnings and taken.keys().isdisjoint(parts):
+            taken[r.stem] = int(r.twice > r.once), max(r.once, r.twice)
+            beginnings.update(parts)
+    return taken
+
+
+def choose_evidence(sample: DataFrame) -> float:
+    """The evidence limit whose lexicon tells toxic texts best (by F1) when they are held out; of equals, the strictest.
+
+    A fixed limit fits one size of sample only: with few labelled texts, the
+    terms of a rare language cannot reach a limit that suits many.  The
+    evidence for a real term grows with the sample, so the limit found on a
+    part of it is raised in proportion, up to the strictest.
+    """
+    fold = F.pmod(F.xxhash64("id", "text"), F.lit(FOLDS))
+    judged = []
+    for k in range(FOLDS):
+        stems = learn_lexicon(sample.where(fold != k), min(EVIDENCE_LIMITS))
+        model = ToxicityModel(Matcher.build(stems, stems), np.zeros(len(stems)))
+        for toxic, terms in sample.where(fold == k).select("toxic", _scored(model)(F.col("text")).getField("terms")).collect():
+            judged.append((toxic, max((stems[t][1] for t, n in Counter(terms).items() if n > stems[t][0]), default=0.0)))
+
+    def f1(limit: float) -> float:
+        found = [toxic for toxic, evidence in judged if evidence >= limit]
+        return 2 * sum(found) / max(1, len(found) + sum(toxic for toxic, _ in judged))
+
+    return min(max(EVIDENCE_LIMITS, key=f1) * FOLDS / (FOLDS - 1), max(EVIDENCE_LIMITS))
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic") -> ToxicityModel:
@@ -241,7 +268,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label).alias("toxic"))
     sample = Workspace(labelled.sparkSession, "toxicity").save(
         sample_per_label(rows, "toxic", F.coalesce(F.col("id").cast("string"), F.col("text")), TRAINING_DOCUMENTS), "sample")
-    terms, free_uses = learn_lexicon(sample)
+    lexicon = learn_lexicon(sample, choose_evidence(sample))
+    terms, free_uses = list(lexicon), [free for free, _ in lexicon.values()]
     loose = ToxicityModel(Matcher.build(terms), np.array(free_uses))
     near = (sample.where("toxic = 0").select(F.explode(F.array_distinct(_scored(loose)(F.col("text")).getField("terms"))).alias("term"))
             .where("term like '~%'").groupBy("term").count())

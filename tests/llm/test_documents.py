@@ -154,6 +154,15 @@ def test_toxicity_of_misspelled_and_quoted_terms(spark, empty):
     assert not toxicity.train(empty.withColumn("toxic", F.lit(1))).matcher.terms
 
 
+def test_toxic_terms_of_few_texts_are_learned(spark):
+    # Made-up insults and texts: one insult is common, the other stands in 7 of 240 texts.
+    insults = ["grumblor"] * 40 + ["zwackelig"] * 7 + [""] * 193
+    labelled = documents(spark, [f"{prose(k, 15)} {insult} {prose(k + 900, 15)}" for k, insult in enumerate(insults)])
+    model = toxicity.train(labelled.withColumn("toxic", (F.col("doc_id") <= 47).cast("int")))
+    scored = toxicity.score_toxicity(documents(spark, [f"{prose(2000)} zwackelig {prose(2001)}", prose(2002)]), model)
+    assert [r.predicted for r in scored.orderBy("doc_id").collect()] == [1, 0]
+
+
 def test_packing_is_an_exact_round_trip(spark, empty):
     from tokenizers import Tokenizer
 
