@@ -26,7 +26,6 @@ from depotline.llm.workspace import Workspace
 
 #: Labelled documents of each kind that the lexicon and the weights are learned from.
 TRAINING_DOCUMENTS = 1500
-LARGEST_LEXICON = 100
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 #: Terms shorter than this match only as they are spelled.
 LEAST_TO_MISSPELL = 5
@@ -233,7 +232,7 @@ def learn_lexicon(sample: DataFrame, least_evidence: float) -> dict[str, tuple[i
     beginnings: set[str] = set()
     for r in marked.orderBy(F.desc(F.greatest("once", "twice")), F.desc(F.length("stem")), "stem").collect():
         parts = [r.stem[:k] for k in range(SHORTEST_STEM, len(r.stem) + 1)]
-        if len(taken) < LARGEST_LEXICON and r.stem not in beginnings and taken.keys().isdisjoint(parts):
+        if r.stem not in beginnings and taken.keys().isdisjoint(parts):
             taken[r.stem] = int(r.twice > r.once), max(r.once, r.twice)
             beginnings.update(parts)
     return taken

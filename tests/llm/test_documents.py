@@ -163,6 +163,15 @@ def test_toxic_terms_of_few_texts_are_learned(spark):
     assert [r.predicted for r in scored.orderBy("doc_id").collect()] == [1, 0]
 
 
+def test_every_telling_stem_is_kept(spark):
+    # Made-up insults: 130 words that begin differently, 60 of them in each toxic text.
+    draw = random.Random(3)
+    insults = [f"{a}{b}{a}{b}ax" for a in "bcdfghjklmnpq" for b in "rstvwxyzei"]
+    texts = [" ".join(draw.sample(insults, 60)) if k % 2 else prose(k) for k in range(200)]
+    model = toxicity.train(documents(spark, texts).withColumn("toxic", (F.col("doc_id") % 2 == 0).cast("int")))
+    assert all(any(word.startswith(t) for t in model.matcher.terms) for word in insults)
+
+
 def test_packing_is_an_exact_round_trip(spark, empty):
     from tokenizers import Tokenizer
 
