@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import (exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules,
+from depotline.llm import (exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, tight_packing,
                            toxicity)
 
 
@@ -82,3 +82,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = packing.pack(_documents(spark, folder), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into the fewest sequences, with a checksum of its token ids."""
+    return tight_packing.pack_tightly(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"),
+                                      content=F.crc32("token_ids").alias("ids_crc32"))
