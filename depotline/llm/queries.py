@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import (exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, tight_packing,
-                           toxicity)
+from depotline.llm import (exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing, phrases,
+                           quality_rules, tight_packing, toxicity)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,8 @@ def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into the fewest sequences, with a checksum of its token ids."""
     return tight_packing.pack_tightly(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"),
                                       content=F.crc32("token_ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words keep together best."""
+    return phrases.collocations(_documents(spark, folder))
