@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from depotline.config import RunConfig, nightly
 from depotline.operators import quality
 from depotline.plans import (approx_reports, bronze, delivery_reports, feed_reports, gold, ingest, raw,
-                             replay, replenishment, settling, silver, stock_reports, data_tests, incremental)
+                             replay, replenishment, settling, shipment_changes, silver, stock_reports, data_tests, incremental,
+                             withdrawal)
 from depotline.schemas import SHIPPING, STOCK
 from depotline.session import run_folder
 from depotline.sources import landing_paths, landing_text
@@ -447,7 +448,7 @@ def ingest_stock_landing(spark: SparkSession, folder: str) -> DataFrame:
     lines = landing_lines(spark, folder)
     tables = store(spark)
     ingest.ingest_stock_lines(tables, lines, _landing_config(lines))
-    return tables.read(STOCK.raw_table).select(*STOCK.raw_schema.fieldNames())
+    return raw.stored_rows(tables, STOCK)
 
 
 def ingest_shipping_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,52 +456,56 @@ def ingest_shipping_landing(spark: SparkSession, folder: str) -> DataFrame:
     lines = landing_lines(spark, folder)
     tables = store(spark)
     ingest.ingest_shipping_lines(tables, lines, _landing_config(lines))
-    return tables.read(SHIPPING.raw_table).select(*SHIPPING.raw_schema.fieldNames())
+    return raw.stored_rows(tables, SHIPPING)
 
 
 def ingest_daily_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly ingestion: both pending feeds, one report row per feed."""
     lines = landing_lines(spark, folder)
-    return ingest.ingest_daily_feeds(spark, store(spark), lines, _landing_config(lines))
-
-
-# A replay is a backfill: it commits 30 landing dates at a time, combined exactly as 30 daily upserts,
-# and records progress after each commit so a stopped replay resumes.
-REPLAY_DAYS_PER_COMMIT = 30
+    return ingest.ingest_daily_feeds(spark, store(spark), lines, _landing_config(lines)).drop("issues", "error")
 
 
 def replay_stock_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the raw stock table from every landed batch, in landing-date order."""
-    return replay.replay_history(store(spark), stock_feed(spark, folder), STOCK, REPLAY_DAYS_PER_COMMIT)
+    return replay.replay_history(store(spark), stock_feed(spark, folder), STOCK)
 
 
 def replay_shipping_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the raw shipping table from every landed batch, in landing-date order."""
-    return replay.replay_history(store(spark), shipping_feed(spark, folder), SHIPPING, REPLAY_DAYS_PER_COMMIT)
+    return replay.replay_history(store(spark), shipping_feed(spark, folder), SHIPPING)
 
 
-def compact_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the raw stock table day by day, then compact its many small files."""
-    tables = store(spark)
-    replay.replay_history(tables, stock_feed(spark, folder), STOCK, REPLAY_DAYS_PER_COMMIT)
-    return tables.compact(STOCK.raw_table, "_ingestion_date")
+def withdraw_stock_batch(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 10, 15)) -> DataFrame:
+    """Take one stock load back out of the stored tables; one row per position whose current row came from it."""
+    feed, tables = stock_feed(spark, folder), store(spark)
+    cfg = run_config(feed)
+    incremental.rebuild_stock(tables, feed, cfg)
+    return withdrawal.withdraw_stock_load(tables, day, cfg)
 
 
-# Rebuilding a whole history incrementally commits a week of landings per run (a catch-up run);
-# each run recomputes everything its landings can change, so the end state equals daily runs.
-INCREMENTAL_DAYS_PER_RUN = 7
+def shipment_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Old and new image of every shipment that a landing changed, stored by landing date."""
+    changes = shipment_changes.change_history(raw.stamp_batches(shipping_feed(spark, folder), SHIPPING))
+    return store(spark).write(changes, shipment_changes.SHIPMENT_CHANGES, "landing_date")
+
+
+def compact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the raw stock table day by day, then rewrite its current rows into few files."""
+    tables = store(spark)
+    replay.replay_history(tables, stock_feed(spark, folder), STOCK)
+    return tables.compact(STOCK.raw_table, "_ingestion_date", current=lambda loads: raw.raw_table(loads, STOCK))
 
 
 def incremental_stock_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh bronze, silver and gold stock after each landing; ends equal to a full refresh."""
     feed = stock_feed(spark, folder)
-    return incremental.incremental_stock_refresh(store(spark), feed, run_config(feed), INCREMENTAL_DAYS_PER_RUN)
+    return incremental.incremental_stock_refresh(store(spark), feed, run_config(feed))
 
 
 def incremental_delivery_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh bronze, silver and gold shipping after each landing; ends equal to a full refresh."""
     feed = shipping_feed(spark, folder)
-    return incremental.incremental_delivery_refresh(store(spark), feed, run_config(feed), INCREMENTAL_DAYS_PER_RUN)
+    return incremental.incremental_delivery_refresh(store(spark), feed, run_config(feed))
 
 
 def nightly_end_to_end(spark: SparkSession, folder: str) -> DataFrame:

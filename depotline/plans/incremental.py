@@ -1,45 +1,51 @@
-"""Incremental refresh of the bronze, silver and gold tables after each landing.
+"""Incremental refresh of the stored tables after each landing: one run per landing date.
 
-A run ingests the new batch and recomputes only what it can change, and
+A run stores the landed load and recomputes only what it can change, and
 replaces what it recomputes whole:
 
 * stock: a silver row depends only on raw rows of its snapshot date, and an
   alert only on silver rows of its date, so the run recomputes the snapshot
-  dates the batch touched plus the lookback (3 days for silver, 1 for
-  gold) and replaces those dates whole -- a position corrected to healthy
-  stock disappears from gold;
-* shipping: a silver row depends on all raw rows of its shipment, so the
-  run recomputes every shipment the batch (or the 3-day lookback) touched;
-  the ship dates those shipments leave and enter are noted before silver
-  changes, and the scorecard recomputes those dates (plus the 7-day lookback) from
-  all of silver, so late scans never leave partial counts and groups that
-  lost their shipments disappear.
-
-Every step is an idempotent upsert or replacement, and the last completed
-landing date is recorded after each run, so a stopped refresh resumes at
-the next landing date with the same result.  Several landing dates can be
-combined into one run (catching up after an outage); the end state is the
-same as running them one by one.
+  dates the load touched plus the lookback (3 days for silver, 1 for
+  gold) -- a position corrected to healthy stock disappears from gold;
+* shipping: a load is merged into the stored shipments, which yields the
+  changes it made (:mod:`depotline.plans.shipment_changes`).  The scorecard
+  recomputes every ship date that a changed shipment left or entered, plus the
+  7-day lookback, from all shipments of that date, so late scans never leave
+  partial counts and groups that lost their shipments disappear.
+
+Bronze needs no storage of its own: it ranks the stored raw rows when read
+(:func:`bronze_rows`).
+
+Every step can be repeated, and the last completed landing date is recorded
+after each run, so a stopped refresh resumes at the next landing date with the
+same result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.config import RunConfig
-from depotline.functions.text import norm
-from depotline.plans import bronze, gold, silver
-from depotline.plans.raw import raw_table, stamp_batches
-from depotline.plans.replay import chunks, landing_dates
-from depotline.schemas import RAW_PARTITION_COLUMN, SHIPPING, STOCK
-from depotline.sources.tables import TableStore, null_safe_match
-
-BRONZE_STOCK, SILVER_STOCK, GOLD_ALERTS = "brz_warehouse_stock", "slv_warehouse_stock", "gld_low_stock_alerts"
-BRONZE_SHIPPING, SILVER_SHIPPING, GOLD_SCORECARD = "brz_shipping_events", "slv_shipping_events", "gld_ndd_success_rates"
+from depotline.plans import bronze, gold, shipment_changes, silver
+from depotline.plans.raw import loads_of, stamp_batches, store_loads, stored_rows
+from depotline.plans.replay import landing_dates
+from depotline.plans.shipment_changes import SILVER_SHIPPING
+from depotline.schemas import SHIPPING, STOCK, FeedSpec
+from depotline.sources.tables import TableStore
+
+SILVER_STOCK, GOLD_ALERTS = "slv_warehouse_stock", "gld_low_stock_alerts"
+GOLD_SCORECARD = "gld_ndd_success_rates"
 RESCORE = "ship_dates_to_score"
+JOBS = {STOCK.name: "incremental_stock", SHIPPING.name: "incremental_delivery"}
+
+
+def bronze_rows(store: TableStore, spec: FeedSpec) -> DataFrame:
+    """The bronze model over the stored raw table."""
+    return (bronze.bronze_stock if spec is STOCK else bronze.bronze_shipping)(stored_rows(store, spec))
 
 
 def _in(col: str, values) -> F.Column:
@@ -53,112 +59,99 @@ def _days_back(day: dt.date, n: int) -> set[dt.date]:
     return {day - dt.timedelta(days=i) for i in range(n + 1)}
 
 
-def _ingest(store: TableStore, rows: DataFrame, spec) -> DataFrame:
-    """Upsert landed feed rows (one or more landing dates) into the raw table; return the materialised batch."""
-    batch = raw_table(stamp_batches(rows, spec), spec)
-    batch = store.write(batch, f"incoming_{spec.name}")
-    store.upsert(spec.raw_table, batch, spec.key, RAW_PARTITION_COLUMN, spec.version_columns)
-    return batch
+def refresh_stock_rows(store: TableStore, rows: DataFrame, day: dt.date, cfg: RunConfig) -> None:
+    """Add landed stock rows, perhaps of several dates or part of a date, and refresh silver and gold as of ``day``."""
+    refresh_stock_load(store, store_loads(store, STOCK, stamp_batches(rows, STOCK), landing_dates(rows), whole=False), day, cfg)
 
 
-def refresh_stock(store: TableStore, feed: DataFrame, days: list[dt.date], cfg: RunConfig) -> None:
-    """One run over the landing dates ``days``, as of the last of them."""
-    refresh_stock_rows(store, feed.filter(F.col("landing_date").isin(days)), days[-1], cfg)
+def refresh_stock_load(store: TableStore, load: DataFrame, day: dt.date, cfg: RunConfig) -> None:
+    """Refresh silver and gold for a load that the raw table already holds."""
+    dates = {r[0] for r in load.select("stock_snapshot_date").distinct().collect()}
+    refresh_stock_dates(store, dates, cfg.for_day(day))
 
 
-def refresh_stock_rows(store: TableStore, rows: DataFrame, day: dt.date, cfg: RunConfig) -> None:
-    """Ingest landed stock rows and refresh bronze, silver and gold as of ``day``."""
-    run = cfg.for_day(day)
-    batch = _ingest(store, rows, STOCK)
-    raw_t = store.read(STOCK.raw_table)
-    # A raw stock table holds one row per exact key, so every bronze rank is 1 and the bronze table
-    # takes the batch under the same version rule as the raw table.
-    store.upsert(BRONZE_STOCK, bronze.bronze_stock(batch), list(STOCK.key), RAW_PARTITION_COLUMN,
-                 STOCK.version_columns)
-    dates = {r[0] for r in batch.select("stock_snapshot_date").distinct().collect()}
-    silver_dates = dates | _days_back(day, run.silver_lookback_days)
-    rows = silver.silver_stock(raw_t.filter(_in("stock_snapshot_date", silver_dates)), run.now)
-    store.replace_partitions(SILVER_STOCK, rows, "stock_snapshot_date", sorted(silver_dates, key=_order))
-    alert_dates = sorted((dates | _days_back(day, run.alert_lookback_days)) - {None})
-    slv = store.read(SILVER_STOCK).filter(_in("stock_snapshot_date", alert_dates))
-    store.replace_partitions(GOLD_ALERTS, gold.low_stock_alerts(slv, run, all_dates=True), "alert_date",
-                             alert_dates)
-
-
-def refresh_delivery(store: TableStore, feed: DataFrame, days: list[dt.date], cfg: RunConfig) -> None:
-    """One run over the landing dates ``days``, as of the last of them."""
-    refresh_delivery_rows(store, feed.filter(F.col("landing_date").isin(days)), days[-1], cfg)
+def refresh_stock_dates(store: TableStore, dates: Iterable[dt.date | None], run: RunConfig) -> None:
+    """Recompute silver and gold for snapshot dates whose raw rows changed, and for the lookback."""
+    dates = set(dates)
+    silver_dates = sorted(dates | _days_back(run.as_of, run.silver_lookback_days), key=_order)
+    raw_rows = store.read(STOCK.raw_table, STOCK.raw_schema).filter(F.col("_ingestion_date") <= F.lit(run.as_of))
+    rows = silver.silver_stock(raw_rows.filter(_in("stock_snapshot_date", silver_dates)), run.now)
+    store.replace_partitions(SILVER_STOCK, rows, "stock_snapshot_date", silver_dates)
+    alert_dates = sorted((dates | _days_back(run.as_of, run.alert_lookback_days)) - {None})
+    slv = store.read_partitions(SILVER_STOCK, rows.schema, "stock_snapshot_date", alert_dates)
+    store.replace_partitions(GOLD_ALERTS, gold.low_stock_alerts(slv, run, all_dates=True), "alert_date", alert_dates)
 
 
 def refresh_delivery_rows(store: TableStore, rows: DataFrame, day: dt.date, cfg: RunConfig) -> None:
-    """Ingest landed shipping rows and refresh bronze, silver and the scorecard as of ``day``."""
+    """Add landed scans, perhaps of several dates or part of a date, and refresh silver and the scorecard as of ``day``."""
+    refresh_delivery_load(store, store_loads(store, SHIPPING, stamp_batches(rows, SHIPPING), landing_dates(rows), whole=False), day, cfg)
+
+
+def refresh_delivery_load(store: TableStore, load: DataFrame, day: dt.date, cfg: RunConfig) -> None:
+    """Refresh silver and the scorecard for a load that the raw table already holds."""
     run = cfg.for_day(day)
-    batch = _ingest(store, rows, SHIPPING)
-    raw_t = store.read(SHIPPING.raw_table)
-    exact = batch.select(F.col("shipment_id").alias("_b_shipment_id")).distinct()
-    ranked_rows = raw_t.join(exact, null_safe_match(raw_t, exact, ["shipment_id"], "_b_"), "left_semi")
-    store.upsert(BRONZE_SHIPPING, bronze.bronze_shipping(ranked_rows), list(SHIPPING.key), RAW_PARTITION_COLUMN)
-    since = day - dt.timedelta(days=run.silver_lookback_days)
-    recent = raw_t.filter(F.col(RAW_PARTITION_COLUMN) >= F.lit(since)).select("shipment_id").unionByName(
-        batch.select("shipment_id"))
-    shipments = recent.select(norm("shipment_id").alias("_s")).distinct()
-    rows = raw_t.join(shipments, norm(raw_t["shipment_id"]).eqNullSafe(shipments["_s"]), "left_semi")
-    fresh = store.write(silver.silver_shipping(rows, run.now), "incoming_slv_shipping_events")
-    affected = _note_ship_dates(store, fresh)
-    store.upsert(SILVER_SHIPPING, fresh, ["shipment_id"], "ship_date")
-    slv = store.read(SILVER_SHIPPING)
-    window = day - dt.timedelta(days=run.scorecard_lookback_days)
-    lookback = {r[0] for r in slv.filter(F.col("_ingestion_date") >= F.lit(window))
-                .select("ship_date").distinct().collect()}
-    ship_dates = sorted((affected | lookback) - {None})
-    if ship_dates:
-        scored = gold.ndd_success_rates(slv.filter(_in("ship_date", ship_dates)), run, since=ship_dates[0])
-        store.replace_partitions(GOLD_SCORECARD, scored, "ship_date", ship_dates)
+    changed = shipment_changes.apply_load(store, load, day, run.now, RESCORE)
+    ship_dates = sorted(changed | _days_back(day, run.scorecard_lookback_days))
+    slv = store.read_partitions(SILVER_SHIPPING, shipment_changes.stored_schema(store.spark), "ship_date", ship_dates)
+    store.replace_partitions(GOLD_SCORECARD, gold.ndd_success_rates(slv, run, since=ship_dates[0]), "ship_date", ship_dates)
     store.settle(RESCORE)
 
 
-def _note_ship_dates(store: TableStore, fresh: DataFrame) -> set:
-    """Ship dates that ``fresh`` shipments leave or enter, and those that a stopped run left unscored.
+def rebuild_stock(store: TableStore, feed: DataFrame, cfg: RunConfig) -> None:
+    """Full refresh of the stock tables from all landed rows."""
+    store_loads(store, STOCK, stamp_batches(feed, STOCK), landing_dates(feed))
+    dates = store.read(STOCK.raw_table, STOCK.raw_schema).select("stock_snapshot_date").distinct().collect()
+    refresh_stock_dates(store, {r[0] for r in dates}, cfg)
 
-    They are noted before silver changes: afterwards nothing tells which
-    dates the shipments came from.
-    """
-    dates = fresh.select("ship_date")
-    if store.exists(SILVER_SHIPPING):
-        stored, ids = store.read(SILVER_SHIPPING), fresh.select(F.col("shipment_id").alias("_f_shipment_id"))
-        left = stored.join(ids, null_safe_match(stored, ids, ["shipment_id"], "_f_"), "left_semi")
-        dates = dates.unionByName(left.select("ship_date"))
-    return store.note(RESCORE, {r[0] for r in dates.distinct().collect()} - {None})
+
+def rebuild_delivery(store: TableStore, feed: DataFrame, cfg: RunConfig) -> None:
+    """Full refresh of the shipping tables, change feed included, from all landed scans."""
+    store_loads(store, SHIPPING, stamp_batches(feed, SHIPPING), landing_dates(feed))
+    raw_rows = store.read(SHIPPING.raw_table, SHIPPING.raw_schema)
+    slv = shipment_changes.rebuild(store, raw_rows, cfg.now)
+    store.write(gold.ndd_success_rates(slv, cfg), GOLD_SCORECARD, "ship_date")
 
 
 def _order(v):
     return (v is not None, v)
 
 
-def run_incremental(store: TableStore, feed: DataFrame, step, job: str, cfg: RunConfig,
-                    days_per_run: int = 1, max_runs: int | None = None) -> None:
-    """Run ``step`` over every pending landing date in order, recording progress after each run."""
-    done = store.last_done(job)
-    pending = [d for d in landing_dates(feed) if done is None or d > done]
-    for i, group in enumerate(chunks(pending, days_per_run)):
-        if max_runs is not None and i >= max_runs:
-            break
-        step(store, feed, group, cfg)
-        store.mark_done(job, group[-1])
-
+def run_incremental(store: TableStore, feed: DataFrame, spec: FeedSpec, cfg: RunConfig, max_runs: int | None = None) -> dt.date:
+    """Store the pending loads, then refresh the models landing date by landing date; return the last date done.
 
-def incremental_stock_refresh(store: TableStore, feed: DataFrame, cfg: RunConfig, days_per_run: int = 1,
-                              max_runs: int | None = None) -> DataFrame:
+    Progress is recorded after each date; ``max_runs`` stops early.
+    """
+    job, refresh = JOBS[spec.name], refresh_stock_load if spec is STOCK else refresh_delivery_load
+    done = store.last_done(job)
+    pending = [d for d in landing_dates(feed) if done is None or d > done][:max_runs]
+    if pending:
+        landed = feed.filter(F.col("landing_date").between(F.lit(pending[0]), F.lit(pending[-1])))
+        store_loads(store, spec, stamp_batches(landed, spec), pending)
+    for day in pending:
+        refresh(store, loads_of(store, spec, [day]), day, cfg)
+        store.mark_done(job, day)
+    return pending[-1] if pending else done
+
+
+def bring_up_to_date(store: TableStore, feed: DataFrame, spec: FeedSpec, cfg: RunConfig) -> None:
+    """Refresh pending landing dates one by one; a store without any history is built from all of it at once."""
+    if store.last_done(JOBS[spec.name]) is None:
+        newest = landing_dates(feed)[-1]
+        (rebuild_stock if spec is STOCK else rebuild_delivery)(store, feed, cfg.for_day(newest))
+        store.mark_done(JOBS[spec.name], newest)
+    else:
+        run_incremental(store, feed, spec, cfg)
+
+
+def incremental_stock_refresh(store: TableStore, feed: DataFrame, cfg: RunConfig, max_runs: int | None = None) -> DataFrame:
     """Refresh the stock tables landing by landing; return the alert table (without its run stamp)."""
-    run_incremental(store, feed, refresh_stock, "incremental_stock", cfg, days_per_run, max_runs)
+    run_incremental(store, feed, STOCK, cfg, max_runs)
     return store.read(GOLD_ALERTS).select(*[c for c in gold.ALERT_COLUMNS if c != "gld_updated_at"])
 
 
-def incremental_delivery_refresh(store: TableStore, feed: DataFrame, cfg: RunConfig, days_per_run: int = 1,
-                                 max_runs: int | None = None) -> DataFrame:
+def incremental_delivery_refresh(store: TableStore, feed: DataFrame, cfg: RunConfig, max_runs: int | None = None) -> DataFrame:
     """Refresh the shipping tables landing by landing; return the scorecard within the final window."""
-    run_incremental(store, feed, refresh_delivery, "incremental_delivery", cfg, days_per_run, max_runs)
-    last = store.last_done("incremental_delivery")
+    last = run_incremental(store, feed, SHIPPING, cfg, max_runs)
     start = cfg.for_day(last).full_refresh_start
     cols = [c for c in gold.SCORECARD_COLUMNS if c != "gld_updated_at"]
     return store.read(GOLD_SCORECARD).filter(F.col("ship_date") >= F.lit(start)).select(*cols)

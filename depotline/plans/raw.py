@@ -1,23 +1,26 @@
-"""Raw tables: landed feed rows stamped with lineage and reduced to one row per raw key.
-
-A raw table is what daily ingestion leaves behind: each batch is
-deduplicated on the exact raw key and upserted.  Upserting a batch replaces
-a stored row only when the incoming row is not older (stock: a later or
-equal load; shipping: a newer or equal scan, then a later or equal load),
-so applying batches is associative and commutative: replaying many days
-one by one, in chunks, or all at once yields the same table, and a rerun
-of any batch changes nothing.  ``raw_table`` uses that to build the table
-of a whole history in a single aggregation.
+"""Raw tables: landed feed rows stamped with lineage, of which the newest per raw key counts.
+
+A stored raw table keeps every load, deduplicated on the exact raw key, in
+the partition of its date.  Loading a day therefore writes that day's rows
+and reads nothing, loading it again replaces them, and taking a load back
+brings the rows that it had replaced back into force.  The table's current
+rows (:func:`stored_rows`) are the newest of each key (stock: the latest
+load; shipping: the newest scan, then the latest load), whatever the order in
+which the loads were stored.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.operators.audit import add_audit_columns
 from depotline.operators.dedup import latest_per_key
-from depotline.schemas import FeedSpec
+from depotline.schemas import RAW_PARTITION_COLUMN, FeedSpec
+from depotline.sources.tables import TableStore
 
 
 def stamp_batches(feed: DataFrame, spec: FeedSpec, landing_col: str = "landing_date") -> DataFrame:
@@ -43,9 +46,37 @@ def dedup_batch(batch: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def raw_table(stamped: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The raw table after upserting every stamped batch in ``stamped``."""
+    """The current rows after loading every stamped batch in ``stamped``."""
     return latest_per_key(stamped, spec.key, version_order(spec), spec.raw_schema.fieldNames())
 
 
 def raw_from_feed(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     return raw_table(stamp_batches(feed, spec), spec)
+
+
+def store_loads(store: TableStore, spec: FeedSpec, stamped: DataFrame, days: Sequence[dt.date], whole: bool = True) -> DataFrame:
+    """Store the loads of ``days`` in the raw table and return them, one row per day and raw key.
+
+    Each load replaces what was stored for its day.  With ``whole`` unset it
+    adds to it instead: some of the day's files came earlier.
+    """
+    name, schema = spec.raw_table, spec.raw_schema
+    stored = store.exists(name)
+    if stored and not store.has_columns(name, schema.fieldNames()):
+        store.sync_schema(name, schema, RAW_PARTITION_COLUMN)
+    added_to = [] if whole or not stored else [d for d in days if store.holds(name, RAW_PARTITION_COLUMN, d)]
+    if added_to:
+        stamped = stamped.select(*schema.fieldNames()).unionByName(loads_of(store, spec, added_to))
+    rows = latest_per_key(stamped, [RAW_PARTITION_COLUMN, *spec.key], batch_order(spec), schema.fieldNames())
+    store.replace_partitions(name, rows, RAW_PARTITION_COLUMN, list(days), reads_target=bool(added_to))
+    return loads_of(store, spec, days)
+
+
+def loads_of(store: TableStore, spec: FeedSpec, days: Sequence[dt.date]) -> DataFrame:
+    """What the loads of these days hold, replaced rows included."""
+    return store.read_partitions(spec.raw_table, spec.raw_schema, RAW_PARTITION_COLUMN, days)
+
+
+def stored_rows(store: TableStore, spec: FeedSpec) -> DataFrame:
+    """The current rows of the stored raw table: one per exact raw key."""
+    return raw_table(store.read(spec.raw_table, spec.raw_schema), spec)

@@ -1,10 +1,8 @@
 """Replay landed history into the raw tables, as daily runs would, with safe restarts.
 
-Batches are applied in landing-date order.  Because an upsert keeps the
-greater version of each key, consecutive batches can be combined and
-committed together: ``days_per_commit`` trades the number of commits for
-the size of each.  After every commit the last landing date is recorded, so
-a stopped replay resumes after it, and rerunning any batch changes nothing.
+Loads are stored in landing-date order, one after the other.  After each the
+landing date is recorded, so a stopped replay resumes after it, and loading any
+day again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.plans.raw import raw_table, stamp_batches
-from depotline.schemas import RAW_PARTITION_COLUMN, FeedSpec
+from depotline.plans.raw import stamp_batches, store_loads, stored_rows
+from depotline.schemas import FeedSpec
 from depotline.sources.tables import TableStore
 
 
@@ -24,30 +22,20 @@ def landing_dates(feed: DataFrame) -> list[dt.date]:
     return [r[0] for r in feed.select("landing_date").distinct().orderBy("landing_date").collect()]
 
 
-def chunks(days: list[dt.date], size: int | None) -> list[list[dt.date]]:
-    if not size:
-        return [days] if days else []
-    return [days[i:i + size] for i in range(0, len(days), size)]
+def store_days(store: TableStore, feed: DataFrame, spec: FeedSpec, days: list[dt.date]) -> None:
+    """Store the loads of ``days`` in the raw table."""
+    store_loads(store, spec, stamp_batches(feed.filter(F.col("landing_date").isin(days)), spec), days)
 
 
-def apply_batches(store: TableStore, feed: DataFrame, spec: FeedSpec, days: list[dt.date]) -> None:
-    """Upsert the deduplicated batches of ``days`` into the raw table in one commit."""
-    part = stamp_batches(feed.filter(F.col("landing_date").isin(days)), spec)
-    store.upsert(spec.raw_table, raw_table(part, spec), spec.key, RAW_PARTITION_COLUMN, spec.version_columns)
+def replay_history(store: TableStore, feed: DataFrame, spec: FeedSpec, until: dt.date | None = None, max_loads: int | None = None) -> DataFrame:
+    """Store every pending load up to ``until`` and return the raw table's current rows.
 
-
-def replay_history(store: TableStore, feed: DataFrame, spec: FeedSpec, days_per_commit: int | None = 1,
-                   until: dt.date | None = None, max_commits: int | None = None) -> DataFrame:
-    """Apply every pending landed batch up to ``until`` and return the raw table.
-
-    ``max_commits`` stops early (as a crash would); calling again resumes.
+    ``max_loads`` stops early (as a crash would); calling again resumes.
     """
     job = f"replay_{spec.raw_table}"
     done = store.last_done(job)
     days = [d for d in landing_dates(feed) if (done is None or d > done) and (until is None or d <= until)]
-    for i, group in enumerate(chunks(days, days_per_commit)):
-        if max_commits is not None and i >= max_commits:
-            break
-        apply_batches(store, feed, spec, group)
-        store.mark_done(job, group[-1])
-    return store.read(spec.raw_table).select(*spec.raw_schema.fieldNames())
+    for day in days[:max_loads]:
+        store_days(store, feed, spec, [day])
+        store.mark_done(job, day)
+    return stored_rows(store, spec)

@@ -55,6 +55,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._columns: dict[str, set[str]] = {}
 
     # -- file system -------------------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -78,6 +79,19 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def _file_names(self, path: str) -> set[str]:
+        p, fs = self._fs_path(path)
+        return {s.getPath().getName() for s in fs.listStatus(p) if s.isFile()} if fs.exists(p) else set()
+
+    def _get(self, path: str) -> str:
+        """Content of a small file written by :meth:`_put`."""
+        p, fs = self._fs_path(path)
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def partition_sizes(self, name: str) -> dict[str, tuple[int, int]]:
         """Per partition folder: (data files, bytes)."""
         out = {}
@@ -104,6 +118,23 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def has_columns(self, name: str, columns: Sequence[str]) -> bool:
+        """Whether a stored table has exactly these columns; looked up once per store."""
+        if name not in self._columns:
+            self._columns[name] = set(self.read(name).columns)
+        return self._columns[name] == set(columns)
+
+    def holds(self, name: str, partition_by: str, value) -> bool:
+        """Whether a partition exists, be it empty."""
+        return self._exists(f"{self.path(name)}/{_partition_folder(partition_by, value)}")
+
+    def read_partitions(self, name: str, schema: T.StructType, partition_by: str, values: Sequence) -> DataFrame:
+        """Rows of some partitions; only their folders are listed, however many the table has."""
+        folders = [f"{self.path(name)}/{_partition_folder(partition_by, v)}" for v in values if self.holds(name, partition_by, v)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders).select(*schema.fieldNames())
+
     # -- swaps -------------------------------------------------------------------------------
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
@@ -157,7 +188,8 @@ class TableStore:
         return bool(pending)
 
     def write(self, df: DataFrame, name: str, partition_by: str | None = None,
-              reads_target: bool = False, shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+              reads_target: bool = False, shape: Callable[[DataFrame], DataFrame] | None = None,
+              sort_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a whole table and return it read back.
 
         Set ``reads_target`` when ``df`` is computed from the table itself:
@@ -167,7 +199,8 @@ class TableStore:
         dealt again when they are read back, as readers split and join files.
         """
         self.complete_swap(name)
-        shape = shape or (lambda rows: _balanced(rows, partition_by))
+        self._columns.pop(name, None)
+        shape = shape or (lambda rows: _sorted(_balanced(rows, partition_by), partition_by, sort_by))
         staged = reads_target and self.exists(name)
         target = self._staging(name) if staged else self.path(name)
         out = shape(df).write.mode("overwrite")
@@ -177,45 +210,45 @@ class TableStore:
         return self.read(name, df.schema).select(*df.columns)
 
     def _swap_partitions(self, name: str, new_rows: DataFrame, partition_by: str,
-                         touched: list, reads_target: bool = True) -> None:
+                         touched: list, reads_target: bool = True, sort_by: Sequence[str] = ()) -> None:
         """Make the touched partitions hold exactly ``new_rows``.
 
         Rows computed from the table itself are staged first; others are
         written straight into the table with dynamic partition overwrite.
         """
         path = self.path(name)
-        rows = _balanced(new_rows, partition_by).write.mode("overwrite").partitionBy(partition_by)
+        rows = _sorted(_balanced(new_rows, partition_by), partition_by, sort_by).write.mode("overwrite").partitionBy(partition_by)
+        folders = [_partition_folder(partition_by, value) for value in touched]
         if reads_target:
             staging = self._staging(name)
             rows.parquet(staging)
             present = set(self._list_dirs(staging))
+            self._swap(name, staging, new_rows.schema, partition_by, [f for f in folders if f not in present and self._exists(f"{path}/{f}")],
+                       shape=lambda staged: _sorted(_balanced(staged, partition_by), partition_by, sort_by))
         else:
+            before = {f: self._file_names(f"{path}/{f}") for f in folders}
             rows.option("partitionOverwriteMode", "dynamic").parquet(path)
-            # Partition values present in the new rows: a small distinct aggregate over them.
-            present = {_partition_folder(partition_by, r[0]) for r in new_rows.select(partition_by).distinct().collect()}
-        folders = [_partition_folder(partition_by, value) for value in touched]
-        emptied = [f for f in folders if f not in present and self._exists(f"{path}/{f}")]
-        if reads_target:
-            self._swap(name, staging, new_rows.schema, partition_by, emptied)
-        else:
-            self._empty_partitions(name, new_rows.schema, partition_by, emptied)
+            # A partition that kept its files got no new rows.
+            self._empty_partitions(name, new_rows.schema, partition_by,
+                                   [f for f, names in before.items() if names and names == self._file_names(f"{path}/{f}")])
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: list,
-                           reads_target: bool = False) -> None:
+                           reads_target: bool = False, sort_by: Sequence[str] = ()) -> None:
         """Replace the listed partitions whole with ``rows`` (rows outside them are ignored).
 
         Partitions listed but absent from ``rows`` become empty, so rows that
         no longer qualify disappear.  Set ``reads_target`` when ``rows`` is
-        computed from this table.
+        computed from this table and a stopped job could not build them again.  With ``sort_by`` each file is in that order, so
+        that readers skip what a filter on these columns rules out.
         """
         self.complete_swap(name)
         part = F.col(partition_by)
         keep = _in_values(part, values)
         rows = rows.filter(keep)
         if not self.exists(name):
-            self.write(rows, name, partition_by)
+            self.write(rows, name, partition_by, sort_by=sort_by)
             return
-        self._swap_partitions(name, rows.select(*self.read(name).columns), partition_by, values, reads_target)
+        self._swap_partitions(name, rows, partition_by, values, reads_target, sort_by)
 
     def upsert(self, name: str, incoming: DataFrame, keys: Sequence[str], partition_by: str,
                version: Sequence[str] = (), sync_schema: bool = True) -> UpsertResult:
@@ -275,8 +308,12 @@ class TableStore:
         self._remove_own(matches)
         return UpsertResult(summary["inserted"], summary["updated"], summary["ignored"], len(touched), touched)
 
-    def compact(self, name: str, partition_by: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Rewrite every partition into ``ceil(bytes / target_bytes)`` files without changing rows."""
+    def compact(self, name: str, partition_by: str, target_bytes: int = TARGET_FILE_BYTES,
+                current: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Rewrite every partition into ``ceil(bytes / target_bytes)`` files without changing rows.
+
+        For a table that keeps replaced rows too, ``current`` leaves only those in force.
+        """
         self.complete_swap(name)
         sizes = self.partition_sizes(name)
         plan = [(_partition_value(d), max(1, math.ceil(b / target_bytes))) for d, (_, b) in sizes.items()]
@@ -291,7 +328,7 @@ class TableStore:
             return (rows.join(files, rows[partition_by].eqNullSafe(files["_p"]), "left").withColumn("_salt", salt).repartition(partition_by, "_salt")
                     .select(*table.columns))
 
-        return self.write(table, name, partition_by, reads_target=True, shape=into_files)
+        return self.write(current(table).select(*table.columns), name, partition_by, reads_target=True, shape=into_files)
 
     def sync_schema(self, name: str, schema: T.StructType, partition_by: str) -> DataFrame:
         """Align a stored table with ``schema``: new columns NULL on old rows, removed columns dropped."""
@@ -303,32 +340,29 @@ class TableStore:
 
     # -- progress ----------------------------------------------------------------------------
     def mark_done(self, job: str, value: dt.date) -> None:
-        """Append a completion marker for ``job``; markers are never rewritten."""
-        df = self.spark.createDataFrame([(value,)], "done date")
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress/{job}")
+        """Leave a completion marker for ``job``; markers are never rewritten."""
+        self._put(f"{self.root}/_progress/{job}/{value.isoformat()}", "")
 
     def last_done(self, job: str) -> dt.date | None:
-        path = f"{self.root}/_progress/{job}"
-        if not self._exists(path):
-            return None
-        return self.spark.read.schema("done date").parquet(path).agg(F.max("done")).first()[0]
+        days = [n for n in self._file_names(f"{self.root}/_progress/{job}") if re.fullmatch(r"\d{4}-\d\d-\d\d", n)]
+        return dt.date.fromisoformat(max(days)) if days else None
 
     def note(self, name: str, dates: set[dt.date]) -> set[dt.date]:
-        """Remember dates that still need work; return all that were noted since the last :meth:`settle`."""
-        self._append_note(name, [(d, False) for d in sorted(dates)])
-        notes = self.spark.read.schema("at long, day date, settled boolean").parquet(f"{self.root}/_progress/{name}")
-        settled = notes.filter("settled").agg(F.max("at")).first()[0] or 0
-        return {r[0] for r in notes.filter(~F.col("settled") & (F.col("at") > settled)).select("day").distinct().collect()}
+        """Remember dates that still need work; return all that are :meth:`noted`."""
+        # One writer per table is assumed, so its clock orders the notes; they are never rewritten.
+        self._put(f"{self.root}/_progress/{name}/{time.time_ns():020}.open", json.dumps([d.isoformat() for d in sorted(dates)]))
+        return self.noted(name)
+
+    def noted(self, name: str) -> set[dt.date]:
+        """Dates that were noted since the last :meth:`settle`."""
+        folder = f"{self.root}/_progress/{name}"
+        notes = self._file_names(folder)
+        settled = max((n for n in notes if n.endswith(".settled")), default="")
+        return {dt.date.fromisoformat(d) for n in notes if n.endswith(".open") and n > settled for d in json.loads(self._get(f"{folder}/{n}"))}
 
     def settle(self, name: str) -> None:
         """Mark the work on all noted dates as done."""
-        self._append_note(name, [(None, True)])
-
-    def _append_note(self, name: str, rows: list) -> None:
-        # One writer per table is assumed, so its clock orders the notes; they are never rewritten.
-        at = time.time_ns()
-        df = self.spark.createDataFrame([(at, *row) for row in rows], "at long, day date, settled boolean")
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress/{name}")
+        self._put(f"{self.root}/_progress/{name}/{time.time_ns():020}.settled", "")
 
 
 def _within_dates(incoming: DataFrame, keys: Sequence[str]) -> Column:
@@ -358,6 +392,10 @@ def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
 
 
+def _sorted(df: DataFrame, partition_by: str, sort_by: Sequence[str]) -> DataFrame:
+    return df.sortWithinPartitions(partition_by, *sort_by) if sort_by else df
+
+
 def _partition_folder(partition_by: str, value) -> str:
     return f"{partition_by}={NULL_PARTITION if value is None else _partition_text(value)}"
 

@@ -24,8 +24,8 @@ def _first_days(feed):
 def test_stock_refresh_resumes_and_equals_full(spark, store):
     feed, last = _first_days(catalog.stock_feed(spark, data_dir("sf0.001")))
     cfg = catalog.run_config(feed)
-    incremental.incremental_stock_refresh(store, feed, cfg, days_per_run=1, max_runs=4)
-    got = incremental.incremental_stock_refresh(store, feed, cfg, days_per_run=1)
+    incremental.incremental_stock_refresh(store, feed, cfg, max_runs=4)
+    got = incremental.incremental_stock_refresh(store, feed, cfg)
     full = gold.low_stock_alerts(silver.silver_stock(raw.stamp_batches(feed, STOCK), None), cfg.for_day(last),
                                  all_dates=True)
     assert_same(rows_of_spark(got), rows_of_spark(full, got.columns), "alerts")
@@ -34,8 +34,8 @@ def test_stock_refresh_resumes_and_equals_full(spark, store):
 def test_delivery_refresh_resumes_and_equals_full(spark, store):
     feed, last = _first_days(catalog.shipping_feed(spark, data_dir("sf0.001")))
     cfg = catalog.run_config(feed)
-    incremental.incremental_delivery_refresh(store, feed, cfg, days_per_run=1, max_runs=3)
-    got = incremental.incremental_delivery_refresh(store, feed, cfg, days_per_run=2)
+    incremental.incremental_delivery_refresh(store, feed, cfg, max_runs=3)
+    got = incremental.incremental_delivery_refresh(store, feed, cfg)
     run = cfg.for_day(last)
     full = gold.ndd_success_rates(silver.silver_shipping(raw.stamp_batches(feed, SHIPPING), None), run)
     assert_same(rows_of_spark(got), rows_of_spark(full, got.columns), "scorecard")
@@ -54,7 +54,7 @@ def test_refresh_stopped_before_the_scorecard_removes_the_old_group(spark, store
     feed = spark.createDataFrame([scan(dt.date(2026, 9, 1), dt.datetime(2026, 9, 1, 8), first),
                                   scan(dt.date(2026, 9, 18), dt.datetime(2026, 9, 18, 8), second)], schema)
     cfg = catalog.run_config(feed)
-    incremental.refresh_delivery(store, feed, [first], cfg)
+    incremental.incremental_delivery_refresh(store, feed, cfg, max_runs=1)
 
     def stopped(*args, **kwargs):
         raise RuntimeError("stopped before the scorecard")
@@ -62,7 +62,7 @@ def test_refresh_stopped_before_the_scorecard_removes_the_old_group(spark, store
     with monkeypatch.context() as patch:
         patch.setattr(gold, "ndd_success_rates", stopped)
         with pytest.raises(RuntimeError):
-            incremental.refresh_delivery(store, feed, [second], cfg)
-    incremental.refresh_delivery(store, feed, [second], cfg)
+            incremental.incremental_delivery_refresh(store, feed, cfg)
+    incremental.incremental_delivery_refresh(store, feed, cfg)
     scored = store.read(incremental.GOLD_SCORECARD).select("ship_date").collect()
     assert [r.ship_date for r in scored] == [dt.date(2026, 9, 18)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from depotline.config import nightly
-from depotline.plans import ingest
+from depotline.plans import ingest, raw
 from depotline.schemas import SHIPPING, STOCK, STOCK_COLUMNS
 
 DAY = dt.date(2026, 11, 1)
@@ -45,3 +45,27 @@ def test_failed_feed_is_isolated(spark, store):
     assert report[STOCK.name].status == "FAILED" and report[SHIPPING.name].status == "SUCCESS"
     assert {r.overall_status for r in report.values()} == {"PARTIAL_FAILURE"}
     assert store.read(SHIPPING.raw_table).count() == 2
+
+
+def test_rejected_files_and_warnings_are_reported(spark, store):
+    lines = spark.createDataFrame([("landing/warehouse_stock/2026-11-01/a.csv", 1, DAY, STOCK.name, "sku_id,warehouse_id"),
+                                   ("landing/warehouse_stock/2026-11-01/a.csv", 2, DAY, STOCK.name, "SKU-1,WH-1")], LINES)
+    report = {r.feed: r for r in ingest.ingest_daily_feeds(spark, store, lines, nightly(DAY)).collect()}
+    stock = report[STOCK.name]
+    assert (stock.status, stock.rows_read, stock.rejected_files, stock.null_rate_issues) == ("SUCCESS", 0, 1, 1)
+    assert any("a.csv" in issue for issue in stock.issues) and "empty batch" in stock.issues
+    assert raw.stored_rows(store, STOCK).count() == 0
+
+
+def test_job_fails_unless_both_feeds_load(spark, store, tmp_path):
+    # Made-up landing folder that lacks the stock feed at first.
+    ship = tmp_path / SHIPPING.name / DAY.isoformat()
+    ship.mkdir(parents=True)
+    (ship / "a.json").write_text('{"shipment_id": "S1", "order_id": "O1"}\n')
+    report = {r.feed: r for r in ingest.ingest_folder(spark, store, str(tmp_path), nightly(DAY)).collect()}
+    assert report[STOCK.name].status == "FAILED" and "no file" in report[STOCK.name].error and report[SHIPPING.name].status == "SUCCESS"
+    stock = tmp_path / STOCK.name / DAY.isoformat()
+    stock.mkdir(parents=True)
+    (stock / "a.csv").write_text(",".join(STOCK.columns) + "\n")
+    report = ingest.ingest_folder(spark, store, str(tmp_path), nightly(DAY))
+    assert {r.overall_status for r in report.collect()} == {"SUCCESS"} and ingest.exit_status(report) == 0

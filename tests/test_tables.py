@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotline import catalog
-from depotline.plans import replay
+from depotline.plans import raw, replay
 from depotline.schemas import SHIPPING, STOCK
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
@@ -67,33 +67,34 @@ def test_sync_schema_adds_and_drops_columns(spark, store):
 
 def test_replay_resumes_and_matches_one_pass(spark, store):
     feed = catalog.stock_feed(spark, data_dir("sf0.001"))
-    replay.replay_history(store, feed, STOCK, days_per_commit=5, max_commits=3)
+    replay.replay_history(store, feed, STOCK, max_loads=15)
     assert store.last_done("replay_raw_warehouse_stock") is not None
-    resumed = replay.replay_history(store, feed, STOCK, days_per_commit=5)
+    resumed = replay.replay_history(store, feed, STOCK)
     expected = catalog.stock_raw(spark, data_dir("sf0.001"))
     assert rows_of_spark(resumed) == rows_of_spark(expected, resumed.columns)
 
 
 def test_rerunning_an_old_shipping_batch_changes_nothing(spark, store):
     feed = catalog.shipping_feed(spark, data_dir("sf0.001"))
-    table = replay.replay_history(store, feed, SHIPPING, days_per_commit=None)
+    table = replay.replay_history(store, feed, SHIPPING)
     before = rows_of_spark(table)
     days = replay.landing_dates(feed)
-    replay.apply_batches(store, feed, SHIPPING, days[:3])
-    assert rows_of_spark(store.read(SHIPPING.raw_table).select(*table.columns)) == before
+    replay.store_days(store, feed, SHIPPING, days[:3])
+    assert rows_of_spark(raw.stored_rows(store, SHIPPING)) == before
 
 
-def test_daily_and_weekly_replay_agree(spark, store):
+def test_loads_stored_in_any_order_agree(spark, store):
     from depotline.sources.tables import TableStore
     from depotline.session import run_folder
 
     feed = catalog.stock_feed(spark, data_dir("sf0.001"))
     days = replay.landing_dates(feed)[:8]
     part = feed.filter(F.col("landing_date").isin(days))
-    daily = replay.replay_history(store, part, STOCK, days_per_commit=1)
+    daily = replay.replay_history(store, part, STOCK)
     other = TableStore(spark, run_folder(spark, "weekly"))
-    weekly = replay.replay_history(other, part, STOCK, days_per_commit=7)
-    assert rows_of_spark(daily) == rows_of_spark(weekly)
+    for some in (days[5:], days[:2], days[2:5]):
+        replay.store_days(other, part, STOCK, some)
+    assert rows_of_spark(daily) == rows_of_spark(raw.stored_rows(other, STOCK))
 
 
 def test_compaction_bounds_files_when_readers_split_them(spark, store):
