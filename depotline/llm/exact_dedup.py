@@ -45,10 +45,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     before the shuffle, so a group may hold any share of the corpus, and only
     documents that still have a companion take their text to the next step.
 
-    Returns one row per document that has an equal: ``id``, ``keep_id`` (the
-    group's largest id), ``group_size`` and ``repeats`` (rows that have both
-    this id and this text).  All other documents are unique.  Null texts
-    count as empty.  Rows without an id are left out: nothing can name them.
+    Ids must be unique.  Returns one row per document that has an equal:
+    ``id``, ``keep_id`` (the group's largest id) and ``group_size``.  All other
+    documents are unique.  Null texts count as empty.  Rows without an id are
+    left out: nothing can name them.
     """
     work = Workspace(docs.sparkSession, "exact-duplicates")
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -74,34 +74,36 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             break
         width *= growth
         end, step = end + width, step + 1
-    return (reduce(DataFrame.unionAll, ended).groupBy("id")
-            .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"),
-                 F.count(F.lit(1)).alias("repeats")))
+    return reduce(DataFrame.unionAll, ended)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Column]:
+    """The rows of ``docs`` as a struct ``row``, joined with their groups, and the id of the row that stays.
+
+    Where ids repeat, rows are numbered in a written table, so that each can be told from the others.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own"), F.col(text_col).alias("text"))
+    repeated = not rows.where("own is not null").groupBy("own").count().where("count > 1").isEmpty()
+    if repeated:
+        numbered = F.when(F.col("own").isNotNull(), F.struct("own", F.monotonically_increasing_id().alias("nth")))
+        rows = Workspace(docs.sparkSession, "numbered").save(rows.withColumn("own", numbered), "rows")
+    groups = exact_duplicates(rows, "own", "text")
+    return rows.join(groups, rows.own == groups.id, "left"), F.col("keep_id.own") if repeated else F.col("keep_id")
 
 
 def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``keep_id``, ``group_size``, ``kept`` and the normalised text's SHA-256.
 
-    See :func:`exact_duplicates`.  A row without an id is kept, in a group of its own.
+    Of equal texts the row with the largest id stays; of rows that share that
+    id too, one of them.  A row without an id is kept, in a group of its own.
     """
-    groups = exact_duplicates(docs, id_col, text_col).withColumnRenamed("id", "_id")
-    digest = F.sha2(normalised(F.coalesce(F.col(text_col), F.lit(""))), 256)
-    rows = docs.select(F.col(id_col).alias("doc_id"), digest.alias("text_sha256"))
-    keep = F.coalesce("keep_id", "doc_id")
-    return (rows.join(groups, rows.doc_id == groups._id, "left")
-            .select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    keep.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256"))
+    grouped, keep_id = _grouped(docs, id_col, text_col)
+    own = F.col("row").getField(id_col)
+    return grouped.select(
+        own.alias("doc_id"), F.coalesce(keep_id, own).alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("own") == F.col("keep_id"), F.lit(True)).alias("kept"), F.sha2(normalised(F.coalesce("text", F.lit(""))), 256).alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts: the one with the largest id.
-
-    Of rows that repeat both id and text one stays; rows without an id all stay.
-    """
-    groups = exact_duplicates(docs, id_col, text_col).select(
-        F.col("id").alias("_id"), (F.col("id") == F.col("keep_id")).alias("_stays"), "repeats")
-    kept = docs.join(groups.drop("repeats"), docs[id_col] == groups._id, "left").where("coalesce(_stays, true)")
-    if not groups.where("repeats > 1").isEmpty():
-        single = F.coalesce(F.col("_id"), F.monotonically_increasing_id())
-        kept = kept.withColumn("_single", F.struct(F.col("_id").isNull(), single)).dropDuplicates(["_single"])
-    return kept.select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, chosen as :func:`mark_exact_duplicates` does."""
+    return _grouped(docs, id_col, text_col)[0].where("coalesce(own = keep_id, true)").select("row.*")

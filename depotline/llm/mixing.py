@@ -39,7 +39,7 @@ def _shares(value: Column, total: Column, given: Mapping[str, float] | None, smo
 
 
 def rake(cells: DataFrame, dimensions: Sequence[str], targets: Mapping[str, Mapping[str, float]] | None = None,
-         smoothing: float = SMOOTHING, sweeps: int = SWEEPS) -> DataFrame:
+         smoothing: float = SMOOTHING, sweeps: int = SWEEPS, size: float | None = None) -> DataFrame:
     """Weights for a table of cells so that its marginal totals meet the target shares.
 
     ``cells`` has one row per combination of the dimensions' values, with its
@@ -48,15 +48,28 @@ def rake(cells: DataFrame, dimensions: Sequence[str], targets: Mapping[str, Mapp
     the tokens that the mix wants from the cell, up to one factor that all
     cells share.  A value with target 0, or one that given ``targets`` omit,
     gets weight 0.
+
+    With ``size``, the mix has that many tokens and weights are in tokens,
+    starting from the column ``start``.  A cell then gives no more than it has,
+    and the other cells of its values make up for it.
     """
-    out = cells.withColumn("weight", F.col("tokens").cast("double"))
+    out, have = cells, F.col("tokens").cast("double")
     for d in dimensions:
-        total = F.sum("tokens").over(Window.partitionBy(d)).cast("double")
-        out = out.withColumn(f"_target_{d}", _shares(F.col(d), total, (targets or {}).get(d), smoothing))
+        given = (targets or {}).get(d)
+        wanted = _shares(F.col(d), F.sum("tokens").over(Window.partitionBy(d)).cast("double"), given, smoothing)
+        if size:
+            values = cells.groupBy(d).agg(F.sum("tokens").cast("double").alias("n"))
+            wanted = wanted * size / (values.agg(F.sum(_shares(F.col(d), F.col("n"), given, smoothing))).first()[0] or 1.0)
+        out = out.withColumn(f"_target_{d}", wanted)
+    out = out.withColumn("weight", F.least("start", have) if size else have)
+    full = F.col("weight") >= have if size else F.lit(False)
     for _ in range(sweeps):
         for d in dimensions:
-            total = F.sum("weight").over(Window.partitionBy(d))
-            out = out.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_target_{d}") / total).otherwise(0.0))
+            value = Window.partitionBy(d)
+            fixed = F.sum(F.when(full, F.col("weight")).otherwise(0.0)).over(value)
+            free = F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).over(value)
+            scaled = F.when(free > 0, F.col("weight") * F.greatest(F.col(f"_target_{d}") - fixed, F.lit(0.0)) / free).otherwise(0.0)
+            out = out.withColumn("weight", F.when(full, F.col("weight")).otherwise(F.least(scaled, have) if size else scaled))
     return out.select(*cells.columns, "weight")
 
 
@@ -66,9 +79,10 @@ def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | Non
 
     Adds ``_source``, ``_lang``, ``_topic`` (null counts as the value
     ``unknown``), ``_tokens``, ``_probability`` and ``_sampled``.  A chance is
-    the wanted tokens of the document's cell by those it has, scaled so that
-    cells with at most ``SCARCE`` of all tokens would need more than they
-    have; those are taken whole, and no document is repeated.  The draw is a
+    the wanted tokens of the document's cell by those it has.  The mix is as
+    large as can be while cells with at most ``SCARCE`` of all tokens would need
+    more than they have; those are taken whole, the weights of the others are
+    raked again around them, and no document is repeated.  The draw is a
     hash of the id, so it is the same in every run and for rows that repeat
     an id; rows without an id draw by their text.
     """
@@ -79,10 +93,12 @@ def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | Non
     dimensions = ["_source", "_lang", "_topic"]
     cells = work.save(facts.groupBy(*dimensions).agg(F.sum("_tokens").alias("tokens")), "cells")
     named = {f"_{d}": shares for d, shares in (targets or {}).items()}
-    raked = work.save(rake(cells, dimensions, named, smoothing)
-                      .select(*dimensions, "tokens", (F.col("weight") / F.col("tokens")).alias("_ratio")), "raked")
-    whole = raked.where("_ratio > 0").agg(F.percentile("_ratio", 1 - SCARCE, F.col("tokens"))).first()[0] or 1.0
-    raked = raked.select(*dimensions, F.least(F.col("_ratio") / whole, F.lit(1.0)).alias("_probability"))
+    first = work.save(rake(cells, dimensions, named, smoothing).withColumnRenamed("weight", "start"), "raked")
+    ratio = F.col("start") / F.col("tokens")
+    whole, total = first.where(ratio > 0).agg(F.percentile(ratio, 1 - SCARCE, F.col("tokens")), F.sum("start")).first()
+    first = first.withColumn("start", F.col("start") / (whole or 1.0))
+    again = work.save(rake(first, dimensions, named, smoothing, size=(total or 1.0) / (whole or 1.0)), "raked-again")
+    raked = again.select(*dimensions, F.least(F.col("weight") / F.col("tokens"), F.lit(1.0)).alias("_probability"))
     draw = F.pmod(F.coalesce(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(0)), F.lit(1 << 30)) / F.lit(1 << 30)
     by_text = F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30)
     return (facts.join(raked, dimensions)
@@ -92,4 +108,6 @@ def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | Non
 def sample_mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, id_col: str = "doc_id",
                text_col: str = "text", smoothing: float = SMOOTHING) -> DataFrame:
     """The sampled rows of ``docs`` with their columns unchanged; see :func:`calibrated`."""
-    return calibrated(docs, targets, id_col, text_col, smoothing).where("_sampled").select(*docs.columns)
+    needed = [F.col(c) for c in dict.fromkeys([id_col, text_col, "source", "lang"])]
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *needed)
+    return calibrated(rows, targets, id_col, text_col, smoothing).where("_sampled").select("row.*")

@@ -78,8 +78,6 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     starts = np.sort(np.concatenate([bounds[:-1], breaks + 1]))
     ends = np.sort(np.concatenate([breaks, bounds[1:]]))
-    of_text = np.searchsorted(starts, bounds[:-1])
-    of_text = np.maximum.accumulate(of_text)
     filled = np.diff(np.concatenate([[0], np.cumsum(words.inside)])[np.stack([starts, ends])], axis=0)[0] > 0
     text_of = np.searchsorted(bounds[1:], starts[filled], "right")
     lines = words.hashes(starts[filled], ends[filled])
@@ -144,5 +142,5 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 def keep_accepted(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that a policy accepts, with their columns unchanged."""
-    judged = docs.withColumn("_measured", measured(F.col(text_col)))
-    return judged.where(accepted(failures(F.col("_measured").getField), policy)).drop("_measured")
+    judged = docs.select(F.struct(*docs.columns).alias("row"), measured(F.col(text_col)).alias("measured"))
+    return judged.where(accepted(failures(F.col("measured").getField), policy)).select("row.*")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,7 +156,7 @@ class ToxicityModel:
 
     def abuse(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
         """Per text the weight of all its matches, and the terms they stand for."""
-        data, bounds = text_bytes(texts)
+        data, bounds = text_bytes(pc.utf8_lower(texts))
         lower, letters = LOWER[data], LETTERS[data]
         inner = np.zeros(len(data) + 2, bool)
         inner[1:-1] = letters

@@ -6,6 +6,9 @@ import hashlib
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from depotline.llm import mixing, quality_rules
 from depotline.llm.components import connected_components
 from depotline.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from depotline.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -93,3 +96,21 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(10, 40)] + [(50, 51), (51, 50)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links, Workspace(spark, "test"), "chain").collect()}
     assert found == {k: 10 for k in range(10, 41)} | {50: 50, 51: 50}
+
+
+def test_repeated_ids_lose_no_text(spark):
+    long = prose(4, 40)
+    texts = [(2, "a" + long), (5, "a" + long), (2, "b" + long), (7, "b" + long), (5, "b" + long), (None, "b" + long), (7, None), (7, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumns({n: F.lit("own") for n in ("_id", "id", "own", "_tokens", "_measured", "row")})
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns and kept.where("_id = 'own' and own = 'own'").count() == 4
+    assert sorted((str(r.doc_id), str(r.text)[:1]) for r in kept.collect()) == [("5", "a"), ("7", "N"), ("7", "b"), ("None", "b")]
+    marked = mark_exact_duplicates(docs)
+    assert marked.count() == 8 and marked.where("kept").count() == 4 and marked.where("doc_id = 2").agg(F.sum("group_size")).first()[0] == 5
+
+
+def test_own_columns_pass_through_every_filter(spark):
+    docs = documents(spark, [prose(k) for k in range(3)]).withColumns({n: F.lit("own") for n in ("_id", "_tokens", "_measured", "_source", "row")})
+    for keep in (lambda d: quality_rules.keep_accepted(d, "v1"), drop_exact_duplicates, drop_near_duplicates, mixing.sample_mix):
+        docs = keep(docs)
+        assert docs.where("_id = 'own' and _tokens = 'own' and _measured = 'own' and _source = 'own' and row = 'own'").count() == docs.count() > 0

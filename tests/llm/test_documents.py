@@ -154,6 +154,27 @@ def test_toxicity_of_misspelled_and_quoted_terms(spark, empty):
     assert not toxicity.train(empty.withColumn("toxic", F.lit(1))).matcher.terms
 
 
+def test_terms_match_in_any_case(spark):
+    # Made-up insult with letters outside ASCII.
+    labelled = documents(spark, [prose(k, 15) + (" übelork " if k % 2 else " ") + prose(k + 900, 15) for k in range(200)])
+    model = toxicity.train(labelled.withColumn("toxic", (F.col("doc_id") % 2 == 0).cast("int")))
+    scored = toxicity.score_toxicity(documents(spark, [f"{prose(2000)} ÜBELORK {prose(2001)}", prose(2002)]), model)
+    assert [r.predicted for r in scored.orderBy("doc_id").collect()] == [1, 0]
+
+
+def test_mixing_takes_scarce_values_whole_and_meets_the_rest(spark):
+    cells = spark.createDataFrame([("a", "x", 10), ("a", "y", 300), ("b", "x", 500), ("b", "y", 200), ("c", "x", 90), ("c", "y", 5)], "s string, l string, tokens long")
+    wanted = {"s": {"a": 0.4, "b": 0.4, "c": 0.2}, "l": {"x": 0.5, "y": 0.5}}
+    first = mixing.rake(cells, ["s", "l"], wanted).select("s", "l", "tokens", (F.col("weight") * 450).alias("start"))
+    raked = mixing.rake(first, ["s", "l"], wanted, size=450.0, sweeps=12).collect()
+    total = defaultdict(float)
+    for r in raked:
+        assert r.weight <= r.tokens + 1e-9
+        total[r.s] += r.weight
+        total[r.l] += r.weight
+    assert np.allclose([total[k] for k in "abxy"], [180, 180, 225, 225], rtol=0.02) and total["c"] <= 95
+
+
 def test_toxic_terms_of_few_texts_are_learned(spark):
     # Made-up insults and texts: one insult is common, the other stands in 7 of 240 texts.
     insults = ["grumblor"] * 40 + ["zwackelig"] * 7 + [""] * 193
