@@ -77,8 +77,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return reduce(DataFrame.unionAll, ended)
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Column]:
-    """The rows of ``docs`` as a struct ``row``, joined with their groups, and the id of the row that stays.
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, Column]:
+    """The rows of ``docs`` as a struct ``row`` with a key ``own``, the groups of these keys, and the id of the row that stays.
 
     Where ids repeat, rows are numbered in a written table, so that each can be told from the others.
     """
@@ -87,8 +87,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Co
     if repeated:
         numbered = F.when(F.col("own").isNotNull(), F.struct("own", F.monotonically_increasing_id().alias("nth")))
         rows = Workspace(docs.sparkSession, "numbered").save(rows.withColumn("own", numbered), "rows")
-    groups = exact_duplicates(rows, "own", "text")
-    return rows.join(groups, rows.own == groups.id, "left"), F.col("keep_id.own") if repeated else F.col("keep_id")
+    return rows, exact_duplicates(rows, "own", "text"), F.col("keep_id.own") if repeated else F.col("keep_id")
 
 
 def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,13 +96,16 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of equal texts the row with the largest id stays; of rows that share that
     id too, one of them.  A row without an id is kept, in a group of its own.
     """
-    grouped, keep_id = _grouped(docs, id_col, text_col)
-    own = F.col("row").getField(id_col)
-    return grouped.select(
-        own.alias("doc_id"), F.coalesce(keep_id, own).alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("own") == F.col("keep_id"), F.lit(True)).alias("kept"), F.sha2(normalised(F.coalesce("text", F.lit(""))), 256).alias("text_sha256"))
+    rows, groups, keep_id = _grouped(docs, id_col, text_col)
+    # Digests are taken before the join, so that no text is shuffled for it.
+    rows = rows.select("own", F.col("row").getField(id_col).alias("doc_id"), F.sha2(normalised(F.coalesce("text", F.lit(""))), 256).alias("text_sha256"))
+    return rows.join(groups, rows.own == groups.id, "left").select(
+        "doc_id", F.coalesce(keep_id, "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("own") == F.col("keep_id"), F.lit(True)).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, chosen as :func:`mark_exact_duplicates` does."""
-    return _grouped(docs, id_col, text_col)[0].where("coalesce(own = keep_id, true)").select("row.*")
+    rows, groups, _ = _grouped(docs, id_col, text_col)
+    rows = rows.select("own", "row")
+    return rows.join(groups, rows.own == groups.id, "left").where("coalesce(own = keep_id, true)").select("row.*")

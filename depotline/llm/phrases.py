@@ -7,9 +7,9 @@ asked for ends an edge early, as the end of a piece of text does.  All
 shorter counts follow from the edges: a phrase occurs as often as the edges
 that begin with it, the early ends included.
 
-Edges are counted twice.  The first count only compares hashes of words and
-word pairs, to learn which can matter; the second one counts the remaining
-edges by their words, exactly.
+Texts are read three times.  The first two only count hashes, first of words
+and pairs, then of longer runs of frequent ones, to learn which can matter;
+the third counts the edges that are left by their words, exactly.
 """
 
 from __future__ import annotations
@@ -30,12 +30,13 @@ LEAST_COUNT = 30
 REPORTED = 2000
 SCALE = 2_000_000
 UNKNOWN = "und"
-#: Bits that remember which words and pairs are frequent: 16 MB for every task, whatever the corpus size.
-#: Where frequent pairs outnumber them, more edges are counted in vain; results stay the same.
+#: Bits that remember which runs of words are frequent: 16 MB for every task, whatever the corpus size.
+#: Where frequent runs outnumber them, more edges are counted in vain; results stay the same.
 FILTER_BITS = 2**27
 #: Distinct hashes that a task gathers before it passes them on.
-GATHERED = 2**21
-COUNTED_AT_ONCE = 2**20
+GATHERED = 2**19
+COUNTED_AT_ONCE = 2**18
+SLICE_BYTES = 2**20
 PIECE_END = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 
 
@@ -70,54 +71,69 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ui
         for lang in table["lang"].unique().to_pylist():
             texts = table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
             own = mix(np.frombuffer(lang.encode().ljust(8, b"\0")[:8], np.uint64))[0] + np.uint64(len(lang))
-            for part in slices(texts):
+            for part in slices(texts, SLICE_BYTES):
                 yield lang, own, Pieces(part)
 
 
-def _unit_hashes(pieces: Pieces, own: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, and of each word with the next one."""
+def _runs(pieces: Pieces, own: np.uint64) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Hashes of the runs of one to four words that begin at each word, and whether they lie within a piece."""
     words = mix(pieces.word_hashes() + own)
-    pairs = np.zeros(len(words), np.uint64)
-    pairs[:-1] = mix(words[:-1] * BASE + words[1:])
-    return words, pairs
-
-
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def batch(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        values, at = np.unique(np.concatenate(keys), return_inverse=True)
-        return values, np.bincount(at, np.concatenate(counts), len(values)).astype(np.int64)
-
-    keys, counts = [], []
-    for _, own, pieces in _by_language(batches):
-        words, pairs = _unit_hashes(pieces, own)
-        for seen in (words, pairs[pieces.followed]):
-            values, n = np.unique(seen, return_counts=True)
-            keys.append(values)
-            counts.append(n)
-        if sum(map(len, keys)) > GATHERED:
-            values, n = batch(keys, counts)
-            yield pa.record_batch([values.view(np.int64), n], ["unit", "n"])
-            keys, counts = [], []
-    if keys:
-        values, n = batch(keys, counts)
-        yield pa.record_batch([values.view(np.int64), n], ["unit", "n"])
-
-
-def _frequent_units(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each hash of a word or pair that occurs often enough."""
-    counted = texts.mapInArrow(_count_hashes, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.pmod(F.col("unit"), F.lit(FILTER_BITS)) + 1
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    filled = counted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    for row in filled.collect():
-        own = np.frombuffer(row["bits"], np.uint8)
-        start = (row["bucket"] - 1) * len(own)
-        bits[start:start + len(own)] = own
-    return bits
-
-
-def _holds(bits: np.ndarray, units: np.ndarray) -> np.ndarray:
-    slot = units.view(np.int64) % FILTER_BITS
+    hashes, whole = [words], [np.ones(len(words), bool)]
+    for k in range(1, LONGEST):
+        longer, inside = np.zeros_like(words), np.zeros(len(words), bool)
+        longer[:-k] = mix(hashes[-1][:-k] * BASE + words[k:])
+        inside[:-k] = whole[-1][:-k] & pieces.followed[k - 1:-1]
+        hashes.append(longer)
+        whole.append(inside)
+    return hashes, whole
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+    values, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return pa.record_batch([values.view(np.int64), np.bincount(at, np.concatenate(counts), len(values)).astype(np.int64)], ["run", "n"])
+
+
+def _count_hashes(sizes: tuple[int, ...], frequent):
+    """Counts of the hashes of runs of these ``sizes``, if all shorter runs of ``frequent`` hashes allow them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [], []
+        for _, own, pieces in _by_language(batches):
+            hashes, whole = _runs(pieces, own)
+            known = _holds(np.frombuffer(frequent.value, np.uint8), hashes[sizes[0] - 2]) if frequent else None
+            for size in sizes:
+                possible = whole[size - 1]
+                for k in range(size - sizes[0] + 2 if frequent else 0):
+                    possible[:len(possible) - k] &= known[k:]
+                values, n = np.unique(hashes[size - 1][possible], return_counts=True)
+                keys.append(values)
+                counts.append(n)
+            if sum(map(len, keys)) > GATHERED:
+                yield _summed(keys, counts)
+                keys, counts = [], []
+        if keys:
+            yield _summed(keys, counts)
+
+    return count
+
+
+def _frequent_runs(texts: DataFrame, least: int):
+    """One bit for each hash of a run of words that occurs often enough; longer runs are counted only where shorter ones do."""
+    bits, frequent = np.zeros(FILTER_BITS // 8, np.uint8), None
+    slot = F.pmod(F.col("run"), F.lit(FILTER_BITS)) + 1
+    for sizes in ((1, 2), (3, 4)):
+        counted = texts.mapInArrow(_count_hashes(sizes, frequent), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        filled = counted.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        for row in filled.collect():
+            own = np.frombuffer(row["bits"], np.uint8)
+            bits[(row["bucket"] - 1) * len(own):row["bucket"] * len(own)] |= own
+        frequent = texts.sparkSession.sparkContext.broadcast(bits.tobytes())
+    return frequent
+
+
+def _holds(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    slot = runs.view(np.int64) % FILTER_BITS
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
@@ -127,16 +143,11 @@ def _edges(frequent):
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(frequent.value, np.uint8)
         for lang, own, pieces in _by_language(batches):
-            total = len(pieces.starts)
-            words, pairs = _unit_hashes(pieces, own)
-            reach = _holds(bits, words).astype(np.int64)
-            goes_on = pieces.followed & _holds(bits, pairs)
-            further = reach.astype(bool)
-            for k in range(LONGEST - 1):
-                further[:total - k] &= goes_on[k:]
-                further[total - k:] = False
+            reach, further = np.zeros(len(pieces.starts), np.int64), True
+            for run, whole in zip(*_runs(pieces, own), strict=True):
+                further = further & whole & _holds(bits, run)
                 reach += further
-            yield pa.record_batch([[lang], [""], [total]], ["lang", "phrase", "n"])
+            yield pa.record_batch([[lang], [""], [len(reach)]], ["lang", "phrase", "n"])
             at = np.flatnonzero(reach)
             for low in range(0, len(at), COUNTED_AT_ONCE):
                 some = at[low:low + COUNTED_AT_ONCE]
@@ -169,13 +180,11 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def phrase_graph(docs: DataFrame, work: Workspace, text_col: str = "text", lang_col: str = "lang", least: int = LEAST_COUNT) -> DataFrame:
     """Edges of the graph: ``lang``, ``phrase`` (up to four words) and ``n``; the empty phrase counts all words.
 
-    Edges are shorter where a piece ends or where the next word or pair
-    occurs fewer than ``least`` times.
+    Edges are shorter where a piece ends or where the longer run occurs fewer
+    than ``least`` times.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent_units(texts, least).tobytes())
-    counted = texts.mapInArrow(_edges(frequent), "lang string, phrase string, n long")
+    counted = texts.mapInArrow(_edges(_frequent_runs(texts, least)), "lang string, phrase string, n long")
     return work.save(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges")
 
 
