@@ -67,12 +67,15 @@ class Pieces(Words):
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.uint64, Pieces]]:
     """Texts of one language at a time, with a number that tells its hashes from those of others."""
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        table, texts, part = pa.Table.from_batches([batch]), None, None
         for lang in table["lang"].unique().to_pylist():
             texts = table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
             own = mix(np.frombuffer(lang.encode().ljust(8, b"\0")[:8], np.uint64))[0] + np.uint64(len(lang))
             for part in slices(texts, SLICE_BYTES):
                 yield lang, own, Pieces(part)
+        # Workers serve many tasks; what a batch needed is given back before the next one.
+        del table, texts, part
+        pa.default_memory_pool().release_unused()
 
 
 def _runs(pieces: Pieces, own: np.uint64) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -128,6 +131,8 @@ def _frequent_runs(texts: DataFrame, least: int):
         for row in filled.collect():
             own = np.frombuffer(row["bits"], np.uint8)
             bits[(row["bucket"] - 1) * len(own):row["bucket"] * len(own)] |= own
+        if frequent:
+            frequent.destroy()
         frequent = texts.sparkSession.sparkContext.broadcast(bits.tobytes())
     return frequent
 
@@ -184,8 +189,11 @@ def phrase_graph(docs: DataFrame, work: Workspace, text_col: str = "text", lang_
     than ``least`` times.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counted = texts.mapInArrow(_edges(_frequent_runs(texts, least)), "lang string, phrase string, n long")
-    return work.save(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges")
+    frequent = _frequent_runs(texts, least)
+    counted = texts.mapInArrow(_edges(frequent), "lang string, phrase string, n long")
+    edges = work.save(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges")
+    frequent.destroy()
+    return edges
 
 
 def passages(phrases: DataFrame, work: Workspace) -> DataFrame:
