@@ -128,6 +128,10 @@ class TableStore:
         """Whether a partition exists, be it empty."""
         return self._exists(f"{self.path(name)}/{_partition_folder(partition_by, value)}")
 
+    def holds_rows(self, name: str) -> bool:
+        """Whether a table has partitions; one that only empty batches were added to has none, nor a schema."""
+        return any("=" in d for d in self._list_dirs(self.path(name)))
+
     def read_partitions(self, name: str, schema: T.StructType, partition_by: str, values: Sequence) -> DataFrame:
         """Rows of some partitions; only their folders are listed, however many the table has."""
         folders = [f"{self.path(name)}/{_partition_folder(partition_by, v)}" for v in values if self.holds(name, partition_by, v)]
@@ -272,7 +276,7 @@ class TableStore:
             self.sync_schema(name, incoming.schema, partition_by)
         target = self.read(name)
         incoming = incoming.select(*target.columns)
-        candidates = target.filter(_within_dates(incoming, keys))
+        candidates = target.filter(within_dates(incoming, keys))
         stored = candidates.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
                                F.col(partition_by).alias("_t_part"),
                                F.struct(*[F.col(v) for v in version]).alias("_t_version") if version
@@ -365,7 +369,7 @@ class TableStore:
         self._put(f"{self.root}/_progress/{name}/{time.time_ns():020}.settled", "")
 
 
-def _within_dates(incoming: DataFrame, keys: Sequence[str]) -> Column:
+def within_dates(incoming: DataFrame, keys: Sequence[str]) -> Column:
     """A filter that every stored row with a key of ``incoming`` passes, from the range of each date in the key.
 
     It reaches the scan of the stored table, which then skips files and row groups of other dates.
