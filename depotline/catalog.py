@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from depotline.config import RunConfig, nightly
 from depotline.operators import quality
-from depotline.plans import (approx_reports, bronze, delivery_reports, feed_reports, gold, ingest, raw,
-                             replay, replenishment, settling, shipment_changes, silver, stock_reports, data_tests, incremental,
+from depotline.plans import (approx_reports, bronze, delivery_actions, delivery_reports, feed_reports, gold, ingest, raw,
+                             replay, replenishment, settling, shipment_changes, silver, stock_audit, stock_reports, data_tests, incremental,
                              withdrawal)
 from depotline.schemas import SHIPPING, STOCK
 from depotline.session import run_folder
@@ -556,3 +556,45 @@ def scorecard_settling(spark: SparkSession, folder: str) -> DataFrame:
     cfg = run_config(feed)
     last = _newest_day(cfg) - dt.timedelta(days=7)
     return settling.scorecard_settling(raw.stamp_batches(feed, SHIPPING), cfg.full_refresh_start, last)
+
+
+def reorder_point_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each configured reorder point would have lasted through every lead time of the last 90 days."""
+    ship, cfg = shipping_silver(spark, folder)
+    stock, _ = stock_silver(spark, folder)
+    lead_times = landed_table(spark, folder, "supplier_lead_times")
+    return replenishment.reorder_point_review(stock, ship, lead_times, cfg.full_refresh_start, _newest_day(cfg))
+
+
+def carrier_reallocation_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lane, the cheapest carrier that is punctual enough, and what moving all volume there saves."""
+    slv, cfg = shipping_silver(spark, folder)
+    return delivery_actions.carrier_reallocation_plan(slv, cfg.as_of)
+
+
+def customer_outreach_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers to warn: their open shipments are on lanes that fail next-day promises."""
+    slv, cfg = shipping_silver(spark, folder)
+    columns = ["customer_id", "carrier_id", "region", "service_level_normalized", "shipment_status_normalized", "units_shipped",
+               "ship_date", "promised_delivery", "delivery_met_promise"]
+    return delivery_actions.customer_outreach_list(store(spark).write(slv.select(*columns), "shipment_promises"), cfg.as_of, cfg.amber_threshold)
+
+
+def same_day_cutoff_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries on the promised day but after the promised time, per carrier and cut-off."""
+    slv, cfg = shipping_silver(spark, folder)
+    return delivery_actions.same_day_cutoff_scorecard(slv, landed_table(spark, folder, "delivery_times"), cfg.as_of)
+
+
+def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock that went missing or turned up, per position, valued at cost."""
+    ship, _ = shipping_silver(spark, folder)
+    return stock_audit.stock_shrinkage(raw.stamp_batches(stock_feed(spark, folder), STOCK), ship)
+
+
+def hold_suspect_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen of every landed stock batch per warehouse; rows of held ones are written as ``held_stock_batches``."""
+    rows, tables = raw.stamp_batches(stock_feed(spark, folder), STOCK), store(spark)
+    screened = tables.write(stock_audit.screen_batches(rows), "screened_stock_batches")
+    tables.write(stock_audit.split_held(rows, screened, held=True), "held_stock_batches")
+    return screened

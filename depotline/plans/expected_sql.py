@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the main models and reports return, over the landed tables.
 
 Each constant is a complete query over the views ``stock_feed``,
-``shipping_feed``, ``landing_lines`` and ``supplier_lead_times``.  They restate the rules
+``shipping_feed``, ``landing_lines``, ``supplier_lead_times`` and ``delivery_times``.  They restate the rules
 independently of the Spark plans (windows and joins where the plans use
 grouped maxima and single-pass aggregates), so the tests can compare the
 two.  Percentages and ratios are written in integer arithmetic, which
@@ -66,7 +66,7 @@ FROM raw
 """
 
 
-def _silver_stock(raw: str) -> str:
+def _silver_stock(raw: str, on_order: str = "coalesce(units_on_order, 0)") -> str:
     return f"""
 SELECT {_norm("warehouse_id")} AS warehouse_id, {_norm("sku_id")} AS sku_id, stock_snapshot_date,
   trim(product_name, ' ') AS product_name,
@@ -74,7 +74,7 @@ SELECT {_norm("warehouse_id")} AS warehouse_id, {_norm("sku_id")} AS sku_id, sto
   {_norm("supplier_id")} AS supplier_id,
   {_norm("coalesce(warehouse_zone, 'UNKNOWN')")} AS warehouse_zone,
   coalesce(units_on_hand, 0) AS units_on_hand, coalesce(units_reserved, 0) AS units_reserved,
-  coalesce(units_on_order, 0) AS units_on_order, coalesce(reorder_point, 0) AS reorder_point,
+  {on_order} AS units_on_order, coalesce(reorder_point, 0) AS reorder_point,
   coalesce(reorder_quantity, 0) AS reorder_quantity,
   CAST(coalesce(unit_cost, 0) AS DECIMAL(12,4)) AS unit_cost, CAST(coalesce(unit_price, 0) AS DECIMAL(12,4)) AS unit_price,
   greatest(coalesce(units_on_hand, 0) - coalesce(units_reserved, 0), 0) AS units_available,
@@ -818,7 +818,96 @@ FROM rates r LEFT JOIN rates f ON f.known_on = {AS_OF} - INTERVAL 1 DAY AND f.sh
 WHERE r.known_on - r.ship_date BETWEEN 1 AND 7
 """
 
+CARRIER_REALLOCATION_PLAN_SQL = f"""
+WITH used AS (SELECT *, units_shipped AS u, shipping_cost AS c FROM ({SILVER_SHIPPING_SQL})
+  WHERE ship_date IS NOT NULL AND carrier_id IS NOT NULL AND promised_delivery < {AS_OF} AND units_shipped > 0 AND shipping_cost > 0),
+lanes AS (SELECT warehouse_id, region, service_level_normalized, count(*) AS n, count(*) FILTER (delivery_met_promise) AS met, sum(u) AS u, sum(c) AS c
+  FROM used GROUP BY ALL),
+carriers AS (SELECT warehouse_id, region, service_level_normalized, carrier_id, count(*) AS n, count(*) FILTER (delivery_met_promise) AS met,
+  sum(u) AS u, sum(c) AS c FROM used GROUP BY ALL),
+fit AS (SELECT k.*, l.n AS ln, l.met AS lmet, l.u AS lu, l.c AS lc, row_number() OVER (
+    PARTITION BY k.warehouse_id, k.region, k.service_level_normalized ORDER BY round(k.c::DOUBLE / k.u, 12), k.carrier_id) AS place
+  FROM carriers k JOIN lanes l ON k.warehouse_id IS NOT DISTINCT FROM l.warehouse_id AND k.region IS NOT DISTINCT FROM l.region
+    AND k.service_level_normalized = l.service_level_normalized
+  WHERE k.n >= 20 AND k.met * l.n >= l.met * k.n)
+SELECT warehouse_id, region, service_level_normalized, carrier_id AS best_carrier_id, c::DOUBLE / u AS best_cost_per_unit,
+  {_pct("met", "n")} AS best_on_time_pct, {_pct("lmet", "ln")} AS lane_on_time_pct, lu - u AS moved_units,
+  (lc - c)::DOUBLE - (lu - u) * (c::DOUBLE / u) AS saving
+FROM fit WHERE place = 1
+"""
+
+CUSTOMER_OUTREACH_LIST_SQL = f"""
+WITH s AS ({SILVER_SHIPPING_SQL}),
+lanes AS (SELECT carrier_id, region, {_pct("count(*) FILTER (delivery_met_promise)", "count(*)")} AS ndd_success_rate_pct FROM s
+  WHERE service_level_normalized = 'NDD' AND ship_date IS NOT NULL AND promised_delivery BETWEEN DATE '2026-10-25' AND DATE '2026-10-31'
+  GROUP BY ALL)
+SELECT s.customer_id, s.region, s.carrier_id, any_value(ndd_success_rate_pct) AS ndd_success_rate_pct, count(*) AS shipments,
+  sum(units_shipped) AS units, min(promised_delivery) AS first_promised,
+  any_value((SELECT count(*) FROM s a WHERE a.customer_id = s.customer_id)) AS customer_shipments
+FROM s JOIN lanes USING (carrier_id, region)
+WHERE ndd_success_rate_pct < 85 AND customer_id IS NOT NULL AND promised_delivery >= {AS_OF}
+  AND shipment_status_normalized NOT IN ('DELIVERED', 'EXCEPTION')
+GROUP BY ALL
+"""
+
+SAME_DAY_CUTOFF_SCORECARD_SQL = f"""
+WITH reports AS (SELECT {_norm("shipment_id")} AS shipment_id, promised_by, delivered_at, row_number() OVER (PARTITION BY {_norm("shipment_id")}
+    ORDER BY landing_date DESC NULLS LAST, delivered_at DESC NULLS LAST, promised_by DESC NULLS LAST) AS place FROM delivery_times),
+due AS (SELECT carrier_id, service_level_normalized, strftime(promised_by, '%H:%M') AS cutoff_time, promised_by AS p, delivered_at AS d
+  FROM ({SILVER_SHIPPING_SQL}) JOIN reports USING (shipment_id) WHERE place = 1 AND CAST(promised_by AS DATE) < {AS_OF})
+SELECT carrier_id, service_level_normalized, cutoff_time, count(*) AS due, count(*) FILTER (d <= p) AS met_cutoff,
+  count(*) FILTER (d > p AND CAST(d AS DATE) = CAST(p AS DATE)) AS same_day_late, count(*) FILTER (CAST(d AS DATE) > CAST(p AS DATE)) AS later_day,
+  count(*) FILTER (d IS NULL) AS not_delivered, {_pct("count(*) FILTER (d <= p)", "count(*)")} AS cutoff_rate_pct,
+  avg((epoch_us(d) - epoch_us(p)) / 60e6) FILTER (d > p AND CAST(d AS DATE) = CAST(p AS DATE)) AS avg_minutes_late
+FROM due GROUP BY ALL
+"""
+
+STOCK_SHRINKAGE_SQL = f"""
+WITH counted AS (SELECT * FROM ({_silver_stock(RAW_STOCK_SQL, "units_on_order")})
+  WHERE NOT dq_flag_null_units_on_hand AND units_on_order IS NOT NULL AND warehouse_id IS NOT NULL AND sku_id IS NOT NULL
+    AND stock_snapshot_date IS NOT NULL),
+steps AS (SELECT *, units_on_order - lag(units_on_order) OVER w AS ordered, row_number() OVER w AS place,
+    count(*) OVER (PARTITION BY warehouse_id, sku_id) AS places
+  FROM counted WINDOW w AS (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date)),
+received AS (SELECT warehouse_id, sku_id, -sum(CASE WHEN ordered < 0 THEN ordered ELSE 0 END) AS units FROM steps GROUP BY ALL),
+audit AS (SELECT a.warehouse_id, a.sku_id, a.stock_snapshot_date AS first_date, z.stock_snapshot_date AS last_date, a.units_on_hand AS opening_units,
+    r.units AS received_units, coalesce((SELECT sum(units_shipped) FROM ({SILVER_SHIPPING_SQL}) s WHERE s.warehouse_id = a.warehouse_id
+      AND s.sku_id = a.sku_id AND s.ship_date > a.stock_snapshot_date AND s.ship_date <= z.stock_snapshot_date), 0) AS shipped_units,
+    z.units_on_hand AS closing_units, z.unit_cost
+  FROM steps a JOIN steps z USING (warehouse_id, sku_id) JOIN received r USING (warehouse_id, sku_id)
+  WHERE a.place = 1 AND z.place = z.places AND z.places > 1)
+SELECT * EXCLUDE (unit_cost), closing_units - opening_units - received_units + shipped_units AS unexplained_units,
+  (closing_units - opening_units - received_units + shipped_units) * unit_cost AS unexplained_value
+FROM audit
+"""
+
+REORDER_POINT_REVIEW_SQL = f"""
+WITH stock AS (SELECT * FROM ({SILVER_STOCK_SQL}) WHERE warehouse_id IS NOT NULL AND sku_id IS NOT NULL AND stock_snapshot_date < {AS_OF}
+  QUALIFY row_number() OVER (PARTITION BY warehouse_id, sku_id ORDER BY stock_snapshot_date DESC) = 1),
+quotes AS (SELECT {_norm("supplier_id")} AS supplier_id, {_norm("sku_id")} AS sku_id, max(lead_days) AS lead_days
+  FROM supplier_lead_times WHERE lead_days >= 0 GROUP BY ALL),
+positions AS (SELECT warehouse_id, sku_id, lead_days, reorder_point, unit_cost FROM stock LEFT JOIN quotes USING (supplier_id, sku_id)),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-08-03', DATE '2026-10-31', INTERVAL 1 DAY)) AS DATE) AS day),
+demand AS (SELECT warehouse_id, sku_id, ship_date, sum(units_shipped) AS units FROM ({SILVER_SHIPPING_SQL}) GROUP BY ALL),
+windows AS (SELECT p.warehouse_id, p.sku_id, day, coalesce(sum(units), 0) AS units
+  FROM positions p JOIN days ON day <= greatest(DATE '2026-10-31' - CAST(lead_days AS INTEGER) + 1, DATE '2026-08-03') AND lead_days > 0
+  LEFT JOIN demand d ON d.warehouse_id = p.warehouse_id AND d.sku_id = p.sku_id AND ship_date BETWEEN day AND least(day + CAST(lead_days AS INTEGER) - 1, DATE '2026-10-31')
+  GROUP BY ALL),
+peaks AS (SELECT p.*, CASE WHEN lead_days IS NOT NULL THEN coalesce(max(units), 0) END AS peak_demand,
+    CASE WHEN lead_days IS NOT NULL THEN count(*) FILTER (units > reorder_point) END AS windows_short
+  FROM positions p LEFT JOIN windows USING (warehouse_id, sku_id)
+  GROUP BY p.warehouse_id, p.sku_id, lead_days, reorder_point, unit_cost)
+SELECT warehouse_id, sku_id, lead_days, reorder_point, peak_demand, windows_short, reorder_point - peak_demand AS point_gap,
+  CASE WHEN lead_days IS NOT NULL THEN unit_cost * CASE WHEN peak_demand > reorder_point THEN peak_demand - reorder_point ELSE 0 END END AS extra_stock_value
+FROM peaks
+"""
+
 EXPECTED_SQL = {
+    "carrier_reallocation_plan": CARRIER_REALLOCATION_PLAN_SQL,
+    "customer_outreach_list": CUSTOMER_OUTREACH_LIST_SQL,
+    "same_day_cutoff_scorecard": SAME_DAY_CUTOFF_SCORECARD_SQL,
+    "stock_shrinkage": STOCK_SHRINKAGE_SQL,
+    "reorder_point_review": REORDER_POINT_REVIEW_SQL,
     "reorder_plan": REORDER_PLAN_SQL,
     "scorecard_settling": SCORECARD_SETTLING_SQL,
     "replay_stock_history": RAW_STOCK_SQL,
