@@ -35,7 +35,7 @@ UNKNOWN = "und"
 FILTER_BITS = 2**27
 #: Distinct hashes that a task gathers before it passes them on.
 GATHERED = 2**19
-COUNTED_AT_ONCE = 2**18
+COUNTED_AT_ONCE = 2**15
 SLICE_BYTES = 2**20
 PIECE_END = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 
@@ -65,16 +65,19 @@ class Pieces(Words):
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.uint64, Pieces]]:
-    """Texts of one language at a time, with a number that tells its hashes from those of others."""
+    """Texts of one language at a time, with a number that tells its hashes from those of others.
+
+    A batch is cut into slices before languages are set apart, so it is never copied as a whole.
+    """
     for batch in batches:
-        table, texts, part = pa.Table.from_batches([batch]), None, None
-        for lang in table["lang"].unique().to_pylist():
-            texts = table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
-            own = mix(np.frombuffer(lang.encode().ljust(8, b"\0")[:8], np.uint64))[0] + np.uint64(len(lang))
-            for part in slices(texts, SLICE_BYTES):
-                yield lang, own, Pieces(part)
+        langs, low = batch.column(0), 0
+        for part in slices(batch.column(1), SLICE_BYTES):
+            own_langs, low = langs.slice(low, len(part)), low + len(part)
+            for lang in own_langs.unique().to_pylist():
+                own = mix(np.frombuffer(lang.encode().ljust(8, b"\0")[:8], np.uint64))[0] + np.uint64(len(lang))
+                yield lang, own, Pieces(part.filter(pc.equal(own_langs, lang)))
         # Workers serve many tasks; what a batch needed is given back before the next one.
-        del table, texts, part
+        del batch, langs, part, own_langs
         pa.default_memory_pool().release_unused()
 
 
