@@ -161,12 +161,12 @@ def test_stopped_rewrite_loses_no_table(spark, store, change):
 
 
 def test_upsert_searches_only_the_dates_of_the_batch(spark, store):
-    from depotline.sources.tables import _within_dates
+    from depotline.sources.tables import within_dates
 
     schema = "k string, day date, v long, d date"
     store.upsert("t", spark.createDataFrame([("a", D1, 1, D1), ("a", None, 1, D1), ("a", D3, 1, D1)], schema), ["k", "day"], "d")
     batch = spark.createDataFrame([("a", D1, 2, D2), ("a", None, 2, D2), ("b", D2, 2, D2)], schema)
-    plan = store.read("t").filter(_within_dates(batch, ["k", "day"]))._jdf.queryExecution().executedPlan().toString()
+    plan = store.read("t").filter(within_dates(batch, ["k", "day"]))._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(day,2026-01-02)" in plan
     result = store.upsert("t", batch, ["k", "day"], "d")
     assert (result.updated, result.inserted) == (2, 1)
