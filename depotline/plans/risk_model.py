@@ -29,10 +29,11 @@ def risk_rows(silver: DataFrame, as_of: dt.date) -> DataFrame:
 
     ``due`` tells whether the promised day is before ``as_of``; ``label`` is
     1 when a delivered shipment missed its promise and NULL while it is open.
+    A blank code says as little as a missing one, so both become ``(none)``.
     """
     open_ = ~F.col("shipment_status_normalized").isin("DELIVERED", "EXCEPTION")
     rows = silver.filter((F.col("is_delivered") | open_) & F.col("promised_delivery").isNotNull() & F.col("ship_date").isNotNull())
-    named = [F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in FEATURES if c != "ship_weekday"]
+    named = [F.when(F.col(c) != "", F.col(c)).otherwise("(none)").alias(c) for c in FEATURES if c != "ship_weekday"]
     return rows.select(
         "shipment_id", *named, F.date_format("ship_date", "E").alias("ship_weekday"), "ship_date", "promised_delivery",
         "shipment_status_normalized", (F.col("promised_delivery") < F.lit(as_of)).alias("due"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from depotline import catalog
-from depotline.plans import delivery_reports, forecast
+from depotline.plans import delivery_reports, forecast, risk_model
 from tests.conftest import data_dir
 
 
@@ -46,3 +46,18 @@ def test_overdue_shipments_are_late_and_others_scored(spark):
         assert r.late_risk == 1.0 if r.risk_band == "OVERDUE" else 0 < r.late_risk < 1
     print("AUC", rows[0].holdout_auc)
     assert rows[0].holdout_auc > 0.5
+
+
+def test_blank_codes_are_scored_as_missing_ones(spark):
+    day = dt.date(2026, 9, 1)
+    codes = ["N1", "", None]
+    rows = [(f"D{n}", "C1", "W1", codes[n % 3], "STD", day + dt.timedelta(days=n), day + dt.timedelta(days=n + 2), "DELIVERED", True, n % 4 > 0)
+            for n in range(24)]
+    rows += [(f"O{n}", "C1", "W1", code, "STD", dt.date(2026, 10, 1), dt.date(2026, 10, 9), "IN_TRANSIT", False, None) for n, code in enumerate(codes)]
+    silver = spark.createDataFrame(rows, "shipment_id string, carrier_id string, warehouse_id string, region string, service_level_normalized string, "
+                                   "ship_date date, promised_delivery date, shipment_status_normalized string, is_delivered boolean, "
+                                   "delivery_met_promise boolean")
+    known = risk_model.risk_rows(silver, dt.date(2026, 10, 2)).cache()
+    scored = {r.shipment_id: r for r in risk_model.late_delivery_risk(known, dt.date(2026, 10, 1)).collect()}
+    assert [scored[f"O{n}"].region for n in range(3)] == ["N1", "(none)", "(none)"]
+    assert scored["O1"].late_risk == scored["O2"].late_risk
