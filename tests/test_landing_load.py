@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +63,13 @@ def test_each_day_is_reported_and_failures_are_isolated(spark, store, landing):
     assert store.read(landing_load.LOADS_TABLE).count() == 12
 
 
+def test_the_raw_tables_are_the_only_copy_of_landed_rows(spark, store, landing):
+    day = dt.date(2026, 10, 1)
+    landing_load.load_landing_folders(store, landing, day, day)
+    tables = {p.name for p in Path(store.root.removeprefix("file:")).iterdir() if p.is_dir() and not p.name.startswith("_")}
+    assert tables == {STOCK.raw_table, SHIPPING.raw_table, landing_load.LOADS_TABLE}
+
+
 def test_loading_again_changes_nothing(spark, store, landing):
     day = dt.date(2026, 10, 1)
     first = landing_load.load_landing_folders(store, landing, day, day)
