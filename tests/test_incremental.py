@@ -31,6 +31,45 @@ def test_stock_refresh_resumes_and_equals_full(spark, store):
     assert_same(rows_of_spark(got), rows_of_spark(full, got.columns), "alerts")
 
 
+def test_newer_stock_load_is_merged_without_raw_history(spark, store, monkeypatch):
+    feed, last = _first_days(catalog.stock_feed(spark, data_dir("sf0.001")))
+    cfg = catalog.run_config(feed)
+    incremental.incremental_stock_refresh(store, feed, cfg, max_runs=5)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "refresh_stock_dates", stopped)
+        incremental.incremental_stock_refresh(store, feed, cfg, max_runs=3)
+    # A merge that was stopped before its alerts were written is made good from the raw rows.
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "refresh_alerts", stopped)
+        with pytest.raises(RuntimeError):
+            incremental.incremental_stock_refresh(store, feed, cfg)
+    assert store.noted(raw.STALE_STOCK)
+    incremental.incremental_stock_refresh(store, feed, cfg)
+    assert not store.noted(raw.STALE_STOCK)
+    clean = silver.silver_stock(raw.stamp_batches(feed, STOCK), None)
+    alerts = gold.low_stock_alerts(clean, cfg.for_day(last), all_dates=True)
+    for name, table, stamp in ((incremental.SILVER_STOCK, clean, "slv_updated_at"), (incremental.GOLD_ALERTS, alerts, "gld_updated_at")):
+        expected = table.drop(stamp)
+        assert_same(rows_of_spark(store.read(name).select(*expected.columns)), rows_of_spark(expected), name)
+
+
+def test_stock_load_stored_anew_leaves_no_old_rows(spark, store):
+    feed, last = _first_days(catalog.stock_feed(spark, data_dir("sf0.001")))
+    cfg = catalog.run_config(feed)
+    incremental.incremental_stock_refresh(store, feed, cfg)
+    # The last load comes again with half of its rows.
+    halved = feed.where((F.col("landing_date") < F.lit(last)) | (F.crc32("sku_id") % 2 == 0))
+    again = raw.store_loads(store, STOCK, raw.stamp_batches(halved.where(F.col("landing_date") == F.lit(last)), STOCK), [last])
+    incremental.refresh_stock_load(store, again, last, cfg)
+    expected = silver.silver_stock(raw.stamp_batches(halved, STOCK), None).where(F.col("stock_snapshot_date") == F.lit(last)).drop("slv_updated_at")
+    stored = store.read(incremental.SILVER_STOCK).where(F.col("stock_snapshot_date") == F.lit(last)).select(*expected.columns)
+    assert_same(rows_of_spark(stored), rows_of_spark(expected), "silver")
+
+
 def test_delivery_refresh_resumes_and_equals_full(spark, store):
     feed, last = _first_days(catalog.shipping_feed(spark, data_dir("sf0.001")))
     cfg = catalog.run_config(feed)
