@@ -174,3 +174,18 @@ def test_upsert_searches_only_the_dates_of_the_batch(spark, store):
     assert got == {("a", D1, 2), ("a", None, 2), ("b", D2, 2), ("a", D3, 1)}
     only_null = spark.createDataFrame([("a", None, 3, D3)], schema)
     assert store.upsert("t", only_null, ["k", "day"], "d").updated == 1
+
+
+def test_kept_rows_come_in_few_tasks_and_are_removed(spark, store):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(1000).groupBy((F.col("id") % 50).alias("k")).count()
+        with store.kept(rows, "counts") as kept:
+            assert kept.rdd.getNumPartitions() <= 8
+            assert sorted(map(tuple, kept.collect())) == [(k, 20) for k in range(50)]
+            folder = kept.inputFiles()[0].rsplit("/", 1)[0]
+            assert store._exists(folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert not store._exists(folder)
