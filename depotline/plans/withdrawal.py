@@ -16,7 +16,7 @@ from depotline.config import RunConfig
 from depotline.plans.incremental import refresh_stock_dates
 from depotline.plans.raw import raw_table
 from depotline.schemas import RAW_PARTITION_COLUMN, STOCK
-from depotline.sources.tables import TableStore, null_safe_match
+from depotline.sources.tables import TableStore, in_values, null_safe_match
 
 PENDING = "withdrawn_stock_dates"
 
@@ -32,8 +32,11 @@ def withdraw_stock_load(store: TableStore, day: dt.date, cfg: RunConfig) -> Data
     """
     loads = store.read(STOCK.raw_table, STOCK.raw_schema)
     ours = F.col(RAW_PARTITION_COLUMN) == F.lit(day)
-    taken = raw_table(loads, STOCK).where(ours)
-    below = raw_table(loads.where(~ours), STOCK).select(
+    dates = {r[0] for r in loads.where(ours).select("stock_snapshot_date").distinct().collect()}
+    # Only rows of these snapshot dates can share a key with the load.
+    rivals = loads.where(in_values(F.col("stock_snapshot_date"), list(dates)))
+    taken = raw_table(rivals, STOCK).where(ours).select(*STOCK.key, "units_on_hand")
+    below = raw_table(rivals.where(~ours), STOCK).select(
         *[F.col(k).alias(f"_b_{k}") for k in STOCK.key], F.col("units_on_hand").alias("restored_units_on_hand"),
         F.col(RAW_PARTITION_COLUMN).alias("restored_ingestion_date"))
     report = taken.join(below, null_safe_match(taken, below, STOCK.key, "_b_"), "left").select(
@@ -41,7 +44,6 @@ def withdraw_stock_load(store: TableStore, day: dt.date, cfg: RunConfig) -> Data
         F.col("units_on_hand").alias("withdrawn_units_on_hand"), "restored_units_on_hand", "restored_ingestion_date")
     report = store.write(report, f"withdrawn_{STOCK.name}_{day:%Y%m%d}")
 
-    dates = {r[0] for r in loads.where(ours).select("stock_snapshot_date").distinct().collect()}
     pending = store.note(PENDING, dates - {None})
     if store.holds(STOCK.raw_table, RAW_PARTITION_COLUMN, day):
         store.replace_partitions(STOCK.raw_table, loads.where(F.lit(False)), RAW_PARTITION_COLUMN, [day])
