@@ -79,8 +79,9 @@ def catch_up(store: TableStore, spec: FeedSpec, landing: str, read: Callable[[li
 
     landed = f"landed_{spec.name}_files"
     rows = read([r.path for r in due]).select(*spec.columns, F.col("_metadata.file_path").alias("file"))
+    # A file has one landing date, so its rows need no shuffle to be written by date.
     (rows.join(pending.select("file", "landing_date"), "file").withColumn("load", F.lit(load))
-     .hint("rebalance", "landing_date").write.mode("append").partitionBy("landing_date").parquet(store.path(landed)))
+     .write.mode("append").partitionBy("landing_date").parquet(store.path(landed)))
     stored = store.read(landed).where(F.col("landing_date").isin(days)) if store.holds_rows(landed) else None
 
     counts = (stored.where(F.col("load") == load).groupBy("file").agg(F.count(F.lit(1)).alias("rows_read")) if stored is not None
@@ -89,8 +90,10 @@ def catch_up(store: TableStore, spec: FeedSpec, landing: str, read: Callable[[li
         F.lit(run).alias("run"), "landing_date", "reason", "file", "size", "changed_at", F.lit(load).alias("load"),
         F.coalesce("rows_read", F.lit(0).cast("long")).alias("rows_read")), f"entries_{ledger_name(spec)}")
     if stored is not None:
-        valid = _newest_versions(ledger(store, spec).unionByName(entries)).select("file", "load")
-        store_loads(store, spec, stamp_batches(stored.join(valid, ["file", "load"], "left_semi"), spec), days)
+        versions = _newest_versions(ledger(store, spec).unionByName(entries).where(F.col("landing_date").isin(days))).select("file", "load")
+        # A written list has a known size, so Spark sends a short one to every task instead of shuffling the landed rows.
+        with store.kept(versions, f"{landed}-valid") as valid:
+            store_loads(store, spec, stamp_batches(stored.join(valid, ["file", "load"], "left_semi"), spec), days)
 
     report = store.write(_report(store, spec, entries, days), f"catch_up_{spec.name}_{run}")
     entries.coalesce(1).write.mode("append").parquet(store.path(ledger_name(spec)))
