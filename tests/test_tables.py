@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotline import catalog
+from depotline.operators.dedup import latest_per_key_by_date
 from depotline.plans import raw, replay
 from depotline.schemas import SHIPPING, STOCK
 from tests.compare import rows_of_spark
@@ -189,3 +190,55 @@ def test_kept_rows_come_in_few_tasks_and_are_removed(spark, store):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert not store._exists(folder)
+
+
+def _shuffles(rows):
+    """Shuffles in the plan of ``rows``, which must not have run yet."""
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_newest_rows_by_date_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("a", 1, 1, D1), ("a", 2, 2, D1), (None, 3, 1, D1), (None, 4, 2, D1), ("a", 5, 1, D2)], SCHEMA)
+    newest = latest_per_key_by_date(rows, "d", ["k"], ["ts"], ["k", "v", "ts", "d"], 2)
+    assert _shuffles(newest) == 1
+    assert sorted(map(tuple, newest.collect()), key=repr) == sorted([("a", 2, 2, D1), (None, 4, 2, D1), ("a", 5, 1, D2)], key=repr)
+
+
+def test_loads_are_stored_with_one_shuffle(spark, store, monkeypatch):
+    feed = catalog.stock_feed(spark, data_dir("sf0.001"))
+    written = []
+    replace = store.replace_partitions
+
+    def noted(name, rows, *args, **kwargs):
+        written.append((_shuffles(rows), kwargs["balance"]))
+        replace(name, rows, *args, **kwargs)
+
+    monkeypatch.setattr(store, "replace_partitions", noted)
+    days = replay.landing_dates(feed)[:2]
+    replay.store_days(store, feed, STOCK, days)
+    assert written == [(1, False)]
+
+
+def test_replayed_days_do_not_search_the_whole_history(spark, store, monkeypatch):
+    feed, searched = catalog.stock_feed(spark, data_dir("sf0.001")), []
+    store_days = replay.store_days
+
+    def noted(tables, rows, spec, days):
+        files = rows.where(F.col("landing_date").isin(days)).select(F.input_file_name()).distinct().collect()
+        searched.append(all(f"landing_date={days[0]}" in file[0] for file in files))
+        store_days(tables, rows, spec, days)
+
+    monkeypatch.setattr(replay, "store_days", noted)
+    replay.replay_history(store, feed, STOCK, max_loads=2)
+    assert searched == [True, True]
+
+
+def test_partitions_are_written_back_in_few_files(spark, store):
+    rows = spark.range(3000).selectExpr("string(id) k", "id v", "id ts", "date_add(date'2026-01-01', int(id % 3)) d")
+    rows.repartition(8).write.partitionBy("d").parquet(store.path("w"))
+    whole = store.read_whole_partitions("w", rows.schema, "d", [D1, D2])
+    tasks = whole.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("d").alias("dates"), F.count(F.lit(1)).alias("rows")).collect()
+    assert 2 <= len(tasks) <= 4 and {t.dates for t in tasks} == {1} and sum(t.rows for t in tasks) == 2000
+    store.replace_partitions("w", whole, "d", [D1, D2], balance=False)
+    sizes = store.partition_sizes("w")
+    assert all(sizes[f"d={day}"][0] <= 2 for day in (D1, D2)) and store.read("w").count() == 3000
