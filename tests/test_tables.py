@@ -115,6 +115,25 @@ def test_compaction_bounds_files_when_readers_split_them(spark, store):
     assert store.read("split").count() == 60000
 
 
+def test_partition_sizes_know_columns_with_a_leading_underscore(spark, store):
+    store.write(spark.createDataFrame([("a", D1), ("b", D2)], "k string, _day date"), "sized", "_day")
+    assert {folder: files for folder, (files, _) in store.partition_sizes("sized").items()} == {f"_day={D1}": 1, f"_day={D2}": 1}
+
+
+def test_compaction_shuffles_rows_into_files_only_once(spark, store):
+    store.write(spark.createDataFrame([("a", 1, 1, D1), ("b", 2, 2, D2)], SCHEMA), "once", "d")
+    plans, publish = [], store._publish
+
+    def noted(name, staging, schema, partition_by, emptied, whole, shape):
+        plans.append(shape(spark.read.schema(schema).parquet(staging))._jdf.queryExecution().executedPlan().toString())
+        publish(name, staging, schema, partition_by, emptied, whole, shape)
+
+    store._publish = noted
+    store.compact("once", "d")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert _rows(store, "once") == sorted([("a", 1, 1, D1), ("b", 2, 2, D2)], key=repr)
+
+
 def _stop_in_next_swap(store):
     """Make the next swap of ``store`` lose the table's old rows and stop there, as a killed job may."""
     def stopped(name, staging, schema, partition_by, *rest):
