@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from depotline import catalog
@@ -39,6 +41,38 @@ def test_daily_changes_equal_the_feed_of_the_whole_history(spark, store):
     assert_same(rows_of_spark(store.read(shipment_changes.SHIPMENT_CHANGES).select(*expected.columns)), rows_of_spark(expected), "repeated")
 
 
+def _scans(spark):
+    """Landed scans of two days, made up for the test: one shipment moves on, one repeats, and two rows name none."""
+    rows = [("S1", "O1", "PENDING", 1, 1), (" s1", "O1", "DELIVERED", 2, 2), ("S2", "O2", "PENDING", 1, 1), ("S2", "O2", "PENDING", 1, 2),
+            (None, "O3", "PENDING", 1, 1), (None, "O4", "PENDING", 2, 1)]
+    known = spark.createDataFrame([(ship, order, status, dt.datetime(2026, 10, scan), dt.date(2026, 10, 1), dt.date(2026, 10, landed))
+                                   for ship, order, status, scan, landed in rows],
+                                  "shipment_id string, order_id string, shipment_status string, event_timestamp timestamp, ship_date date, landing_date date")
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in SHIPPING.schema if f.name not in known.columns]
+    return known.select("*", *absent)
+
+
+def test_the_change_history_shuffles_scans_once(spark):
+    stamped = raw.stamp_batches(_scans(spark), SHIPPING)
+    history = shipment_changes.change_history(stamped)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert sorted((str(r.shipment_id), r.landing_date.day, r.change, r.shipment_status_normalized) for r in history.collect()) == [
+        ("None", 1, "insert", "PENDING"), ("S1", 1, "insert", "PENDING"), ("S1", 2, "update_after", "DELIVERED"),
+        ("S1", 2, "update_before", "PENDING"), ("S2", 1, "insert", "PENDING")]
+    by = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # Scans without a shipment are few, and reduced to one a day before they join the others.
+    assert len([b for b in by if not b.startswith("_ingestion_date")]) == 1
+
+
+def test_values_of_current_scans_need_no_other_columns(spark, store):
+    feed = _scans(spark)
+    raw.store_loads(store, SHIPPING, raw.stamp_batches(feed, SHIPPING), incremental.landing_dates(feed))
+    columns = ["shipment_id", "order_id", "event_timestamp"]
+    values = raw.stored_values(store, SHIPPING, columns)
+    assert_same(rows_of_spark(values), rows_of_spark(raw.stored_rows(store, SHIPPING).select(*columns)), "values")
+    assert "carrier_id" not in values._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_small_load_searches_only_its_buckets(spark, store):
     feed = catalog.shipping_feed(spark, data_dir("sf0.001"))
     stamped = raw.stamp_batches(feed, SHIPPING)
