@@ -73,6 +73,20 @@ def test_values_of_current_scans_need_no_other_columns(spark, store):
     assert "carrier_id" not in values._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_changes_of_a_load_are_stored_without_a_shuffle_of_their_own(spark, store):
+    feed = _scans(spark)
+    dealt, replace = {}, store.replace_partitions
+
+    def noted(name, *rest, balance=True, **options):
+        dealt[name] = balance
+        replace(name, *rest, balance=balance, **options)
+
+    store.replace_partitions = noted
+    incremental.run_incremental(store, feed, SHIPPING, catalog.run_config(feed))
+    assert dealt[shipment_changes.SHIPMENT_CHANGES] is False
+    assert store.read(shipment_changes.SHIPMENT_CHANGES).count() > 0
+
+
 def test_a_small_load_searches_only_its_buckets(spark, store):
     feed = catalog.shipping_feed(spark, data_dir("sf0.001"))
     stamped = raw.stamp_batches(feed, SHIPPING)
